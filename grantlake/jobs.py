@@ -88,8 +88,13 @@ def inventor_patent_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- cleaning steps ---------------------------------------------------------
 
 
+def _unnormalised_patents(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved patent rows with the raw text untouched (missing tokens kept)."""
+    return C.resolve_columns(read_parquet_table(spark, folder, "patent_records"), C.PATENT_SPECS, "patents")
+
+
 def parse_patent_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return A.parse_patent_dates(_raw(spark, folder).patents)
+    return A.parse_patent_dates(_unnormalised_patents(spark, folder))
 
 
 def derive_patent_year(spark: SparkSession, folder: str) -> DataFrame:

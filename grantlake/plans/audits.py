@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.dates import parse_grant_date
+from grantlake.functions.missing import is_missing
 from grantlake.operators.builders import build_inventors, canonical_company_names, dated_patents
 from grantlake.operators.sentinels import UNKNOWN, UNKNOWN_ID
 from grantlake.operators.topk import distinct_count, lookup_small, top_k, top_k_distinct
@@ -36,10 +37,12 @@ def repeated_patent_ids(patents: DataFrame) -> DataFrame:
 
 
 def bad_patent_dates(patents: DataFrame) -> DataFrame:
-    """Patent rows whose date is present but unreadable: ``(patent_id, patent_date)``."""
-    return patents.where(F.col("patent_date").isNotNull() & parse_grant_date("patent_date").isNull()).select(
-        "patent_id", "patent_date"
-    )
+    """Patent rows whose date is present but unreadable: ``(patent_id, patent_date)`` with the raw text.
+
+    ``patents`` holds the raw date text (missing tokens not yet NULL).
+    """
+    present = ~is_missing("patent_date")
+    return patents.where(present & parse_grant_date("patent_date").isNull()).select("patent_id", "patent_date")
 
 
 def country_patents_per_year(t: CleanTables) -> DataFrame:
