@@ -18,10 +18,14 @@ from grantlake.operators.sentinels import NO_ABSTRACT
 from grantlake.plans import audits as A
 from grantlake.plans import dashboard as D
 from grantlake.plans import queries as Q
+from grantlake.plans import exports as X
 from grantlake.plans import report as R
 from grantlake.plans.tables import CleanTables
 from grantlake.sources import columns as C
+from grantlake.operators.components import spelling_components
 from grantlake.sources.raw import RawTables, read_parquet_table
+from grantlake.sources.sinks import export_json, read_report_json, read_table, write_table
+from grantlake.sources.storage import new_work_dir
 
 # Threshold of the prolific-inventor summaries when run as jobs.
 PROLIFIC_THRESHOLD = 100
@@ -298,3 +302,42 @@ def dashboard_year_range(spark: SparkSession, folder: str) -> DataFrame:
 def latest_assignee_version(spark: SparkSession, folder: str) -> DataFrame:
     links = _raw(spark, folder).assignee_links
     return links.select("patent_id", "assignee_sequence", "company_id")
+
+
+# --- jobs that write files (under a fresh folder in the shared work folder) --
+
+
+def quarantine_bad_patent_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Write patent rows with a present but unreadable date to their own table; return it."""
+    bad = A.bad_patent_dates(_unnormalised_patents(spark, folder))
+    path = f"{new_work_dir(spark, 'quarantine')}/bad_patent_dates"
+    write_table(bad, path)
+    return read_table(spark, path)
+
+
+def write_read_table(spark: SparkSession, folder: str) -> DataFrame:
+    patents = build_patents(spark, folder)
+    return X.write_read_round_trip(patents, f"{new_work_dir(spark, 'table')}/patents")
+
+
+def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return X.export_clean_csv(_clean(spark, folder), new_work_dir(spark, "csv"))
+
+
+def export_report_json(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'report')}/patent_report.json"
+    export_json(R.report_document(_clean(spark, folder)), path)
+    return read_report_json(spark, path)
+
+
+def write_patents_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return X.store_patents_by_year(build_patents(spark, folder), f"{new_work_dir(spark, 'by_year')}/patents")
+
+
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    return X.report_export(_clean(spark, folder), new_work_dir(spark, "report"))
+
+
+def company_spelling_components(spark: SparkSession, folder: str) -> DataFrame:
+    r = _raw(spark, folder)
+    return spelling_components(B.company_name_candidates(r.assignee_links, r.assignee_names))

@@ -21,6 +21,10 @@ def _with(extra: str, select: str) -> str:
     return with_clean(f", {extra}\n{select}")
 
 
+def _with_recursive(extra: str, select: str) -> str:
+    return "WITH RECURSIVE" + _with(extra, select)[len("WITH"):]
+
+
 PATENT_RELATIONSHIPS_VIEW_SQL = with_clean("SELECT * FROM patent_relationships")
 
 PATENT_DETAILS_LEFT_SQL = with_clean(
@@ -278,3 +282,63 @@ QUARANTINE_BAD_PATENT_DATES_SQL = with_clean(
     f"""SELECT patent_id, patent_date FROM patent_records
     WHERE {nz('patent_date')} IS NOT NULL AND {grant_date('patent_date')} IS NULL"""
 )
+
+_REPORT_LISTS = (
+    _TOP_INV_IDS.replace("top_ids", "top_inv")
+    + ",\n"
+    + _TOP_COMP_IDS.replace("top_ids", "top_comp")
+    + """,
+inv_rows AS (
+  SELECT i.name, t.patent_count, row_number() OVER (ORDER BY t.patent_count DESC, t.rel_id) AS pos
+  FROM top_inv t LEFT JOIN inventors i ON i.inventor_id = t.rel_id),
+comp_rows AS (
+  SELECT c.name, t.patent_count,
+         row_number() OVER (ORDER BY t.patent_count DESC, t.company_id, c.name NULLS FIRST) AS pos
+  FROM top_comp t LEFT JOIN companies c ON c.company_id = t.company_id),
+ctry_rows AS (
+  SELECT country, round_even(n::DOUBLE / (SELECT count(*) FROM patents)::DOUBLE * 100.0 * 100.0, 0) / 100.0 AS share,
+         row_number() OVER (ORDER BY n DESC, country) AS pos
+  FROM (SELECT i.country, count(DISTINCT pi.patent_id) AS n
+        FROM patent_inventor pi JOIN inventors i ON i.inventor_id = pi.rel_id
+        WHERE i.country <> 'Unknown' GROUP BY i.country))"""
+)
+
+REPORT_DOCUMENT_SQL = _with(
+    _REPORT_LISTS,
+    """SELECT (SELECT count(*) FROM patents) AS total_patents,
+      coalesce((SELECT list({'name': name, 'patents': patent_count} ORDER BY pos) FROM inv_rows WHERE pos <= 10), []) AS top_inventors,
+      coalesce((SELECT list({'name': name, 'patents': patent_count} ORDER BY pos) FROM comp_rows WHERE pos <= 10), []) AS top_companies,
+      coalesce((SELECT list({'country': country, 'share': share} ORDER BY pos) FROM ctry_rows WHERE pos <= 10), []) AS top_countries""",
+)
+EXPORT_REPORT_JSON_SQL = REPORT_DOCUMENT_SQL
+
+WRITE_READ_TABLE_SQL = with_clean("SELECT * FROM patents UNION ALL SELECT * FROM patents")
+
+EXPORT_CLEAN_CSV_SQL = with_clean(
+    """SELECT 'clean_patents.csv' AS file_name, count(*) AS row_count FROM patents
+    UNION ALL SELECT 'clean_inventors.csv', count(*) FROM inventors
+    UNION ALL SELECT 'clean_companies.csv', count(*) FROM companies"""
+)
+
+WRITE_PATENTS_BY_YEAR_SQL = with_clean("SELECT year, count(*) AS row_count FROM patents GROUP BY year")
+
+REPORT_EXPORT_SQL = _with(
+    _TOP_INV_IDS + ",\n" + _TOP_COMP_IDS.replace("top_ids", "top_comp"),
+    """SELECT 'top_inventors.csv' AS file_name, count(*) AS row_count FROM top_ids
+    UNION ALL SELECT 'top_companies.csv', count(*) FROM top_comp t LEFT JOIN companies c ON c.company_id = t.company_id
+    UNION ALL SELECT 'country_trends.csv', count(DISTINCT year) FROM patents WHERE year IS NOT NULL
+    UNION ALL SELECT 'patent_report.json', 1""",
+)
+
+COMPANY_SPELLING_COMPONENTS_SQL = _with_recursive(
+    """pairs AS (
+  SELECT DISTINCT a.company_id AS a, b.company_id AS b
+  FROM (SELECT DISTINCT company_id, organization FROM candidates WHERE company_id IS NOT NULL) a
+  JOIN (SELECT DISTINCT company_id, organization FROM candidates WHERE company_id IS NOT NULL) b
+    ON a.organization = b.organization),
+reach AS (
+  SELECT a, b FROM pairs
+  UNION
+  SELECT r.a, p.b FROM reach r JOIN pairs p ON p.a = r.b)""",
+    "SELECT a AS company_id, min(b) AS component_id FROM reach GROUP BY a",
+)
