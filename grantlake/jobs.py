@@ -341,3 +341,16 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
 def company_spelling_components(spark: SparkSession, folder: str) -> DataFrame:
     r = _raw(spark, folder)
     return spelling_components(B.company_name_candidates(r.assignee_links, r.assignee_names))
+
+
+# --- older layout -----------------------------------------------------------
+
+
+def build_patents_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    r = _raw(spark, folder)
+    return B.build_patents_legacy(r.patents, r.abstracts)
+
+
+def build_relationships_exploded(spark: SparkSession, folder: str) -> DataFrame:
+    apps = read_parquet_table(spark, folder, "applications")
+    return B.build_relationships_exploded(apps, read_parquet_table(spark, folder, "patent_records"))

@@ -136,3 +136,13 @@ EXPLODE_APPLICATION_IDS_SQL = with_clean(
 )
 DISTINCT_PROJECTION_SQL = with_clean("SELECT DISTINCT patent_id, inventor_id FROM r_inventors")
 LATEST_ASSIGNEE_VERSION_SQL = with_clean("SELECT patent_id, assignee_sequence, company_id FROM r_links")
+
+BUILD_PATENTS_LEGACY_SQL = with_clean(
+    "SELECT patent_id, coalesce(title, 'Unknown') AS title, abstract, filing_date, year FROM patents"
+)
+BUILD_RELATIONSHIPS_EXPLODED_SQL = with_clean(
+    f"""SELECT DISTINCT patent_id, i.inventor_id, c.company_id FROM applications,
+    unnest(string_split(coalesce({nz('inventor_id')}, ''), '|')) AS i(inventor_id),
+    unnest(string_split(coalesce({nz('assignee_id')}, ''), '|')) AS c(company_id)
+    WHERE patent_id IN (SELECT patent_id FROM patent_records)"""
+)

@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.operators.builders import inventor_parts, render_inventors
+from grantlake.operators.builders import build_companies, inventor_parts, render_inventors
 from grantlake.operators.sentinels import UNKNOWN_ASSIGNEE
+from grantlake.sources.published import latest_version, new_version_id, publish, read_published
 
 
 def inventor_state(inventors: DataFrame, locations: DataFrame | None) -> DataFrame:
@@ -89,3 +90,36 @@ def merge_companies(companies: DataFrame, state: CompanyState, links: DataFrame,
         links=state.links.unionByName(batch.links).distinct(), names=all_names.distinct()
     )
     return merged, new_state
+
+
+def upsert_inventors(spark: SparkSession, store: str, inventors: DataFrame, locations: DataFrame | None) -> DataFrame:
+    """Merge a batch of resolved inventor rows into the inventor table kept under ``store``.
+
+    The per-id state and the rendered table are published together as a new
+    version; returns the merged inventor table.
+    """
+    batch = inventor_state(inventors, locations)
+    previous = latest_version(spark, store, "inventor_state")
+    state = batch if previous is None else merge_inventor_state(spark.read.parquet(previous), batch)
+    version = new_version_id()
+    publish(state, store, "inventor_state", version)
+    stored = read_published(spark, store, "inventor_state")
+    publish(inventors_from_state(stored), store, "inventors", version)
+    return read_published(spark, store, "inventors")
+
+
+def upsert_companies(spark: SparkSession, store: str, links: DataFrame, names: DataFrame) -> DataFrame:
+    """Merge a batch of resolved assignee links and printed names into the company table under ``store``."""
+    version = new_version_id()
+    if latest_version(spark, store, "companies") is None:
+        state = CompanyState.of(links, names)
+        publish(state.links, store, "company_links", version)
+        publish(state.names, store, "company_names", version)
+        publish(build_companies(links, names), store, "companies", version)
+        return read_published(spark, store, "companies")
+    state = CompanyState(read_published(spark, store, "company_links"), read_published(spark, store, "company_names"))
+    merged, new_state = merge_companies(read_published(spark, store, "companies"), state, links, names)
+    publish(new_state.links, store, "company_links", version)
+    publish(new_state.names, store, "company_names", version)
+    publish(merged, store, "companies", version)
+    return read_published(spark, store, "companies")
