@@ -129,6 +129,11 @@ def top_companies_canonical(raw: RawTables, t: CleanTables, k: int = 10) -> Data
     )
 
 
+def distinct_count_by_inventor(t: CleanTables) -> DataFrame:
+    """Exact distinct patents per inventor link id."""
+    return distinct_count(t.patent_inventor, "rel_id", "patent_id")
+
+
 def approx_top_inventors_by_id(t: CleanTables, k: int = 10) -> DataFrame:
     """Top ``k`` inventor link ids by distinct patents, answered from a pruned candidate set.
 
