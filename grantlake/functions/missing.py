@@ -18,17 +18,26 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+_TOKEN_LIST = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def is_missing(c: str | Column) -> Column:
     """True when the value is NULL or one of :data:`MISSING_TOKENS`."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"{_ident(c)} IS NULL OR {_ident(c)} IN ({_TOKEN_LIST})")
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
 def null_if_missing(c: str | Column) -> Column:
-    """The value, or NULL when it is missing."""
-    c = _col(c)
+    """The value, or NULL when it is missing.
+
+    For a column name the test is written as one SQL expression, so building
+    it costs a single call into the JVM however many tokens there are.
+    """
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {_ident(c)} IN ({_TOKEN_LIST}) THEN NULL ELSE {_ident(c)} END")
     return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)

@@ -126,9 +126,7 @@ def filter_known_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_year_range(spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     t = _clean(spark, folder)
-    b = D.year_bounds(t)
-    lo_v = lo if lo is not None else b.select("min_year").scalar()
-    hi_v = hi if hi is not None else b.select("max_year").scalar()
+    lo_v, hi_v = D.resolve_bounds(t, lo, hi)
     return P.filter_year_range(t.patents, lo_v, hi_v)
 
 

@@ -42,16 +42,21 @@ def year_bounds(t: CleanTables) -> DataFrame:
     )
 
 
-def _bounds(t: CleanTables, lo: int | None, hi: int | None) -> tuple[Column | int, Column | int]:
-    """Explicit bounds, or scalar subqueries over :func:`year_bounds` (no driver round trip)."""
-    b = year_bounds(t)
-    lo_v = lo if lo is not None else b.select("min_year").scalar()
-    hi_v = hi if hi is not None else b.select("max_year").scalar()
-    return lo_v, hi_v
+def resolve_bounds(t: CleanTables, lo: int | None, hi: int | None) -> tuple[int, int]:
+    """Explicit bounds, or the default range of :func:`year_bounds`.
+
+    Defaults are fetched once (a one-row aggregate) and used as literals, so
+    the year filter reaches the scan (and partition pruning on a
+    year-partitioned store) and every panel shares one range.
+    """
+    if lo is not None and hi is not None:
+        return lo, hi
+    b = year_bounds(t).collect()[0]
+    return (lo if lo is not None else b.min_year), (hi if hi is not None else b.max_year)
 
 
 def patents_in_range(t: CleanTables, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    lo_v, hi_v = _bounds(t, lo, hi)
+    lo_v, hi_v = resolve_bounds(t, lo, hi)
     return filter_year_range(t.patents.select("patent_id", "title", "year"), lo_v, hi_v)
 
 
@@ -176,6 +181,7 @@ def _panel(df: DataFrame, panel: str, label: Column, value: Column) -> DataFrame
 
 def dashboard_view(t: CleanTables, lo: int | None = None, hi: int | None = None, k: int = 10) -> DataFrame:
     """Every number of the dashboard for a range as ``(panel, label, value)`` rows."""
+    lo, hi = resolve_bounds(t, lo, hi)
     m = summary_metrics(t, lo, hi)
     metrics = m.select(
         F.explode(

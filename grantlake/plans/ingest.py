@@ -58,7 +58,7 @@ def read_bulk_folder(spark: SparkSession, raw_dir: str) -> RawTables:
         assignee_links=scan(ASSIGNEE_LINK_FILE),
         locations=scan(LOCATION_FILE, required=False),
         assignee_names=scan(ASSIGNEE_NAME_FILE, required=False),
-    )
+    ).resolve_all()
 
 
 def stage_raw(raw: RawTables, work_dir: str) -> RawTables:

@@ -2,49 +2,75 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.operators import builders as B
-from grantlake.sources.raw import RawTables
+from grantlake.sources.raw import Part, RawTables
 
 CLEAN_TABLE_NAMES = ("patents", "inventors", "companies", "patent_inventor", "patent_assignee")
 
 
-@dataclass
 class CleanTables:
-    """The five clean tables: lazily built from raw inputs, or read from storage."""
+    """The five clean tables: built from raw inputs on first use, or read from storage."""
+
+    def __init__(
+        self,
+        patents: Part,
+        inventors: Part,
+        companies: Part,
+        patent_inventor: Part,
+        patent_assignee: Part,
+        patent_ids: Part = None,
+    ) -> None:
+        self._parts = dict(
+            patents=patents,
+            inventors=inventors,
+            companies=companies,
+            patent_inventor=patent_inventor,
+            patent_assignee=patent_assignee,
+            patent_ids=patent_ids,
+        )
 
-    patents: DataFrame
-    inventors: DataFrame
-    companies: DataFrame
-    patent_inventor: DataFrame
-    patent_assignee: DataFrame
-    # Raw patent ids, used for "is this a known patent" semi-joins without the abstract join.
-    patent_ids: DataFrame | None = None
+    def _get(self, name: str) -> DataFrame | None:
+        v = self._parts[name]
+        if v is not None and not isinstance(v, DataFrame):
+            v = v()
+            self._parts[name] = v
+        return v
+
+    patents = property(lambda self: self._get("patents"))
+    inventors = property(lambda self: self._get("inventors"))
+    companies = property(lambda self: self._get("companies"))
+    patent_inventor = property(lambda self: self._get("patent_inventor"))
+    patent_assignee = property(lambda self: self._get("patent_assignee"))
+
+    @property
+    def known_patent_ids(self) -> DataFrame:
+        """Raw patent ids, for "is this a known patent" semi-joins without the abstract join."""
+        ids = self._get("patent_ids")
+        return ids if ids is not None else self.patents.select("patent_id")
 
     @classmethod
     def build(cls, raw: RawTables) -> "CleanTables":
-        """Build every table from resolved raw frames (nothing is computed yet)."""
-        inventors = (
-            B.build_inventors(raw.inventors, raw.locations)
-            if raw.locations is not None
-            else B.build_inventors_no_location(raw.inventors)
-        )
-        companies = (
-            B.build_companies(raw.assignee_links, raw.assignee_names)
-            if raw.assignee_names is not None
-            else B.build_companies_unnamed(raw.assignee_links)
-        )
+        """Build every table from resolved raw frames (each on first use; nothing is computed yet)."""
+
+        def inventors() -> DataFrame:
+            if raw.locations is not None:
+                return B.build_inventors(raw.inventors, raw.locations)
+            return B.build_inventors_no_location(raw.inventors)
+
+        def companies() -> DataFrame:
+            if raw.assignee_names is not None:
+                return B.build_companies(raw.assignee_links, raw.assignee_names)
+            return B.build_companies_unnamed(raw.assignee_links)
+
         return cls(
-            patents=B.build_patents(raw.patents, raw.abstracts),
+            patents=lambda: B.build_patents(raw.patents, raw.abstracts),
             inventors=inventors,
             companies=companies,
-            patent_inventor=B.build_patent_inventor(raw.inventors, raw.patents),
-            patent_assignee=B.build_patent_assignee(raw.assignee_links, raw.patents),
-            patent_ids=raw.patents.select("patent_id"),
+            patent_inventor=lambda: B.build_patent_inventor(raw.inventors, raw.patents),
+            patent_assignee=lambda: B.build_patent_assignee(raw.assignee_links, raw.patents),
+            patent_ids=lambda: raw.patents.select("patent_id"),
         )
 
     @classmethod
@@ -52,18 +78,6 @@ class CleanTables:
         """Build from the Parquet copies of the raw tables in ``folder``."""
         return cls.build(RawTables.from_parquet(spark, folder))
 
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "CleanTables":
-        """Read clean tables stored by the ingest under ``folder``."""
-        from grantlake.sources.sinks import read_table
-
-        t = {n: read_table(spark, f"{folder.rstrip('/')}/{n}") for n in CLEAN_TABLE_NAMES}
-        return cls(**t)
-
-    @cached_property
-    def known_patent_ids(self) -> DataFrame:
-        return self.patent_ids if self.patent_ids is not None else self.patents.select("patent_id")
-
     def register_views(self) -> None:
         """Register each table, and the relationship view, as a temporary view."""
         from grantlake.plans.queries import patent_relationships
