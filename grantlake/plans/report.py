@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.numbers import round_half_even
 from grantlake.operators.sentinels import UNKNOWN
-from grantlake.operators.topk import lookup_small, numbered, top_k_distinct
+from grantlake.operators.topk import lookup_small, numbered, top_k, top_k_distinct
 from grantlake.plans.queries import _prolific_by_country
 from grantlake.plans.tables import CleanTables
 
@@ -106,7 +106,7 @@ def report_document(t: CleanTables, k: int = 10) -> DataFrame:
     spark: SparkSession = t.patents.sparkSession
     inv = _top_inventor_ids(t, k)
     comp = _top_company_rows(t, k)
-    comp = numbered(comp, _company_order(), "_p").where(F.col("_p") <= k).drop("_p")
+    comp = top_k(comp, k, _company_order())
     ctry = country_share_of_total(t, k)
     total = t.patents.select(F.count(F.lit(1))).scalar()
     return spark.range(1).select(
