@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantlake.functions.dates import parse_grant_date
 from grantlake.functions.missing import is_missing
 from grantlake.operators.builders import build_inventors, canonical_company_names, dated_patents
+from grantlake.operators.joins import join_split_sentinel
 from grantlake.operators.sentinels import UNKNOWN, UNKNOWN_ID
 from grantlake.operators.topk import distinct_count, lookup_small, top_k, top_k_distinct
 from grantlake.plans.queries import patents_per_year
@@ -47,7 +48,7 @@ def bad_patent_dates(patents: DataFrame) -> DataFrame:
 
 def country_patents_per_year(t: CleanTables) -> DataFrame:
     """Distinct patents per inventor country and grant year ('Unknown' country and undated excluded)."""
-    links = t.patent_inventor.join(t.inventors.select(F.col("inventor_id").alias("rel_id"), "country"), "rel_id")
+    links = join_split_sentinel(t.patent_inventor, t.inventors.select(F.col("inventor_id").alias("rel_id"), "country"), "rel_id")
     dated = t.patents.select("patent_id", "year").where(F.col("year").isNotNull())
     rows = links.where(F.col("country") != F.lit(UNKNOWN)).join(dated, "patent_id")
     return rows.groupBy("country", "year").agg(F.countDistinct("patent_id").alias("patent_count"))

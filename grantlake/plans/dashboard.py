@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from grantlake.functions.numbers import percent_text, round_half_even
 from grantlake.operators.cleaning import filter_year_range
+from grantlake.operators.joins import join_split_sentinel
 from grantlake.operators.sentinels import UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_INVENTOR
 from grantlake.operators.topk import top_k, top_k_distinct
 from grantlake.plans.tables import CleanTables
@@ -63,7 +64,7 @@ def patents_in_range(t: CleanTables, lo: int | None = None, hi: int | None = Non
 def inventor_side(t: CleanTables, patents: DataFrame) -> DataFrame:
     """``(patent_id, inventor_name, country)`` per patent row and inventor link (or one empty match)."""
     inv = t.inventors.select(F.col("inventor_id").alias("rel_id"), F.col("name").alias("_name"), F.col("country").alias("_country"))
-    links = t.patent_inventor.join(patents.select("patent_id"), "patent_id", "left_semi").join(inv, "rel_id", "left")
+    links = join_split_sentinel(t.patent_inventor.join(patents.select("patent_id"), "patent_id", "left_semi"), inv, "rel_id", "left")
     rows = patents.select("patent_id").join(links, "patent_id", "left")
     return rows.select(
         "patent_id",
@@ -75,7 +76,9 @@ def inventor_side(t: CleanTables, patents: DataFrame) -> DataFrame:
 def company_side(t: CleanTables, patents: DataFrame) -> DataFrame:
     """``(patent_id, company_name)`` per patent row, assignee link and spelling (or one empty match)."""
     comp = t.companies.select("company_id", F.col("name").alias("_name"))
-    links = t.patent_assignee.join(patents.select("patent_id"), "patent_id", "left_semi").join(comp, "company_id", "left")
+    links = join_split_sentinel(
+        t.patent_assignee.join(patents.select("patent_id"), "patent_id", "left_semi"), comp, "company_id", "left"
+    )
     rows = patents.select("patent_id").join(links, "patent_id", "left")
     return rows.select("patent_id", F.coalesce("_name", F.lit(UNKNOWN_ASSIGNEE)).alias("company_name"))
 
@@ -85,8 +88,8 @@ def patent_facts(t: CleanTables, lo: int | None = None, hi: int | None = None) -
     p = patents_in_range(t, lo, hi)
     inv = t.inventors.select(F.col("inventor_id").alias("rel_id"), F.col("name").alias("_iname"), F.col("country").alias("_country"))
     comp = t.companies.select("company_id", F.col("name").alias("_cname"))
-    pi = t.patent_inventor.join(p.select("patent_id"), "patent_id", "left_semi").join(inv, "rel_id", "left")
-    pa = t.patent_assignee.join(p.select("patent_id"), "patent_id", "left_semi").join(comp, "company_id", "left")
+    pi = join_split_sentinel(t.patent_inventor.join(p.select("patent_id"), "patent_id", "left_semi"), inv, "rel_id", "left")
+    pa = join_split_sentinel(t.patent_assignee.join(p.select("patent_id"), "patent_id", "left_semi"), comp, "company_id", "left")
     rows = p.join(pi, "patent_id", "left").join(pa, "patent_id", "left")
     return rows.select(
         "patent_id",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.numbers import round_half_even
+from grantlake.operators.joins import join_split_sentinel
 from grantlake.operators.sentinels import UNKNOWN
 from grantlake.operators.topk import lookup_small, numbered, top_k, top_k_distinct
 from grantlake.plans.queries import _prolific_by_country
@@ -75,8 +76,8 @@ def country_share_of_total(t: CleanTables, k: int = 10) -> DataFrame:
     share = count / total rows * 100 in double, then rounded to 2 decimals by
     rounding the value x 100 with halves to even.
     """
-    links = t.patent_inventor.join(
-        t.inventors.select(F.col("inventor_id").alias("rel_id"), "country"), "rel_id"
+    links = join_split_sentinel(
+        t.patent_inventor, t.inventors.select(F.col("inventor_id").alias("rel_id"), "country"), "rel_id"
     ).where(F.col("country") != F.lit(UNKNOWN))
     top = top_k_distinct(links, "country", "patent_id", k)
     total = t.patents.select(F.count(F.lit(1))).scalar()
