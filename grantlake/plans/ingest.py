@@ -38,6 +38,10 @@ LOCATION_FILE = "g_location_disambiguated.tsv"
 ASSIGNEE_LINK_FILE = "g_persistent_assignee.tsv"
 ASSIGNEE_NAME_FILE = "g_assignee_not_disambiguated.tsv"
 
+# Stored layout: patents are partitioned by grant year for year-range reads.
+PARTITIONING = {"patents": "year"}
+STORED_SCHEMAS = {"patents": "patent_id string, title string, filing_date date, year int, abstract string"}
+
 CSV_EXPORTS = {"patents": "clean_patents.csv", "inventors": "clean_inventors.csv", "companies": "clean_companies.csv"}
 
 
@@ -101,8 +105,8 @@ def ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
         raise DuplicatePatentError(f"repeated patent ids, nothing written: {ids}")
     version = new_version_id()
     for name in CLEAN_TABLE_NAMES:
-        publish(getattr(t, name), out_dir, name, version)
-    stored = CleanTables(**{n: read_published(spark, out_dir, n) for n in CLEAN_TABLE_NAMES})
+        publish(getattr(t, name), out_dir, name, version, partition_by=PARTITIONING.get(name))
+    stored = read_ingested(spark, out_dir)
     for name, file_name in CSV_EXPORTS.items():
         export_csv(getattr(stored, name), f"{out_dir.rstrip('/')}/{file_name}")
     return IngestResult(version, stored, table_counts(stored))
@@ -118,5 +122,9 @@ def table_counts(t: CleanTables) -> DataFrame:
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> CleanTables:
-    """The newest complete clean tables written by :func:`ingest`."""
-    return CleanTables(**{n: read_published(spark, out_dir, n) for n in CLEAN_TABLE_NAMES})
+    """The newest complete clean tables written by :func:`ingest`.
+
+    ``patents`` is stored with one folder per grant year, so a year-range
+    filter on it reads only the matching folders.
+    """
+    return CleanTables(**{n: read_published(spark, out_dir, n, STORED_SCHEMAS.get(n)) for n in CLEAN_TABLE_NAMES})

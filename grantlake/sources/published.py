@@ -25,10 +25,17 @@ def new_version_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def publish(df: DataFrame, root: str, name: str, version: str) -> str:
-    """Write ``df`` as version ``version`` of table ``name``; returns the version folder."""
+def publish(df: DataFrame, root: str, name: str, version: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as version ``version`` of table ``name``; returns the version folder.
+
+    With ``partition_by`` the version holds one folder per value of that column
+    (rows sorted by it within each task, so a task writes one file per value).
+    """
     path = f"{root.rstrip('/')}/{name}/{VERSION_PREFIX}{version}"
-    df.write.mode("errorifexists").parquet(path)
+    if partition_by is None:
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        df.sortWithinPartitions(partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     return path
 
 
@@ -41,8 +48,15 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return None
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_published(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """The newest complete version of a table; ``schema`` fixes column types and order."""
     path = latest_version(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"no complete version of table '{name}' under {root}")
-    return spark.read.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*_names(schema))
+
+
+def _names(schema: str) -> list[str]:
+    return [part.strip().split(" ")[0].strip("`") for part in schema.split(",")]

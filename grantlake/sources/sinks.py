@@ -104,8 +104,12 @@ def read_report_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_by_year(df: DataFrame, path: str, col: str = "year") -> None:
-    """Store a table with one folder per ``col`` value (NULL in its own folder)."""
-    df.write.mode("overwrite").partitionBy(col).parquet(path)
+    """Store a table with one folder per ``col`` value (NULL in its own folder).
+
+    Rows are sorted by ``col`` within each task first, so every task writes one
+    file per value instead of keeping a writer open for each.
+    """
+    df.sortWithinPartitions(col).write.mode("overwrite").partitionBy(col).parquet(path)
 
 
 def partition_counts(spark: SparkSession, path: str, col: str = "year") -> DataFrame:

@@ -96,3 +96,15 @@ def test_second_run_replaces_and_reader_sees_complete_versions(spark, scratch):
     assert second.version != first.version
     stored = read_published(spark, out, "patents")
     assert stored.count() == 5
+
+
+def test_ingested_patents_prune_by_year(spark, scratch):
+    raw = write_bulk(os.path.join(scratch, "raw"))
+    out = os.path.join(scratch, "clean")
+    I.ingest(spark, raw, out)
+    t = I.read_ingested(spark, out)
+    assert t.patents.columns == ["patent_id", "title", "filing_date", "year", "abstract"]
+    subset = t.patents.where("year BETWEEN 2021 AND 2021")
+    plan = subset._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    assert sorted(r.patent_id for r in subset.collect()) == ["p3", "p5"]
