@@ -101,31 +101,45 @@ def patent_facts(t: CleanTables, lo: int | None = None, hi: int | None = None) -
     )
 
 
+METRICS = ("total_patents", "unique_inventors", "unique_companies")
+
+
+def _metric_values(t: CleanTables, p: DataFrame) -> DataFrame:
+    """``(metric, value)``: in-range patent ids, inventor names and company names, tagged."""
+    return (
+        p.select(F.lit(METRICS[0]).alias("metric"), F.col("patent_id").alias("value"))
+        .unionByName(inventor_side(t, p).select(F.lit(METRICS[1]).alias("metric"), F.col("inventor_name").alias("value")))
+        .unionByName(company_side(t, p).select(F.lit(METRICS[2]).alias("metric"), F.col("company_name").alias("value")))
+    )
+
+
+def _one_row(counts: DataFrame, cast: str) -> DataFrame:
+    """Pivot ``(metric, n)`` rows into one row with a column per metric (0 when absent)."""
+    return counts.agg(
+        *[F.coalesce(F.max(F.when(F.col("metric") == m, F.col("n"))), F.lit(0)).cast(cast).alias(m) for m in METRICS]
+    )
+
+
+def metric_counts(t: CleanTables, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """``(metric, n)``: the three dashboard counts from one aggregation over the tagged values.
+
+    One shuffle keyed on (metric, value) removes repeats, then a count per
+    metric; the inventors x owners product is never built.
+    """
+    vals = _metric_values(t, patents_in_range(t, lo, hi))
+    return vals.groupBy("metric").agg(F.countDistinct("value").alias("n"))
+
+
 def summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Distinct patents, inventor names and company names of the range's facts (sentinels count)."""
-    p = patents_in_range(t, lo, hi)
-    spark: SparkSession = p.sparkSession
-    n_pat = p.select(F.countDistinct("patent_id")).scalar()
-    n_inv = inventor_side(t, p).select(F.countDistinct("inventor_name")).scalar()
-    n_comp = company_side(t, p).select(F.countDistinct("company_name")).scalar()
-    return spark.range(1).select(
-        n_pat.alias("total_patents"), n_inv.alias("unique_inventors"), n_comp.alias("unique_companies")
-    )
+    return _one_row(metric_counts(t, lo, hi), "bigint")
 
 
 def approx_summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None, rsd: float = 0.005) -> DataFrame:
     """As :func:`summary_metrics` with HyperLogLog++ estimates (``rsd`` relative standard deviation)."""
-    p = patents_in_range(t, lo, hi)
-    spark: SparkSession = p.sparkSession
-
-    def est(df: DataFrame, c: str):
-        return df.select(F.approx_count_distinct(c, rsd).cast("double")).scalar()
-
-    return spark.range(1).select(
-        est(p, "patent_id").alias("total_patents"),
-        est(inventor_side(t, p), "inventor_name").alias("unique_inventors"),
-        est(company_side(t, p), "company_name").alias("unique_companies"),
-    )
+    vals = _metric_values(t, patents_in_range(t, lo, hi))
+    counts = vals.groupBy("metric").agg(F.approx_count_distinct("value", rsd).alias("n"))
+    return _one_row(counts, "double")
 
 
 def range_top_inventors(t: CleanTables, lo: int | None = None, hi: int | None = None, k: int = 10) -> DataFrame:
@@ -187,13 +201,7 @@ def dashboard_view(t: CleanTables, lo: int | None = None, hi: int | None = None,
     lo, hi = resolve_bounds(t, lo, hi)
     m = summary_metrics(t, lo, hi)
     metrics = m.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("total_patents").alias("l"), F.col("total_patents").alias("v")),
-                F.struct(F.lit("unique_inventors").alias("l"), F.col("unique_inventors").alias("v")),
-                F.struct(F.lit("unique_companies").alias("l"), F.col("unique_companies").alias("v")),
-            )
-        ).alias("m")
+        F.explode(F.array(*[F.struct(F.lit(n).alias("l"), F.col(n).alias("v")) for n in METRICS])).alias("m")
     )
     return (
         _panel(metrics, "metrics", F.col("m.l"), F.col("m.v"))
