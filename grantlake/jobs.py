@@ -170,6 +170,11 @@ def country_patents_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return A.country_patents_per_year(_clean(spark, folder))
 
 
+def company_patents_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct patents per company id and grant year."""
+    return A.company_patents_per_year(_clean(spark, folder))
+
+
 def inventor_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Inventor ids spelled in more than one way, with the chosen name."""
     return A.inventor_name_conflicts(_raw(spark, folder))

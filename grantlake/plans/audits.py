@@ -54,6 +54,13 @@ def country_patents_per_year(t: CleanTables) -> DataFrame:
     return rows.groupBy("country", "year").agg(F.countDistinct("patent_id").alias("patent_count"))
 
 
+def company_patents_per_year(t: CleanTables) -> DataFrame:
+    """Distinct patents per company id and grant year: each owner's trend ('UNKNOWN' and undated excluded)."""
+    links = t.patent_assignee.where(F.col("company_id") != F.lit(UNKNOWN_ID))
+    dated = t.patents.select("patent_id", "year").where(F.col("year").isNotNull())
+    return links.join(dated, "patent_id").groupBy("company_id", "year").agg(F.countDistinct("patent_id").alias("patent_count"))
+
+
 def inventor_name_conflicts(raw: RawTables) -> DataFrame:
     """Inventor ids whose rows spell the first or last name in more than one way, with the chosen name."""
     rows = raw.inventors.where(F.col("inventor_id").isNotNull())
@@ -166,6 +173,7 @@ __all__ = [
     "repeated_patent_ids",
     "bad_patent_dates",
     "country_patents_per_year",
+    "company_patents_per_year",
     "inventor_name_conflicts",
     "namesake_inventor_names",
     "company_spelling_counts",

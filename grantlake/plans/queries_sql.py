@@ -228,6 +228,13 @@ COUNTRY_PATENTS_PER_YEAR_SQL = with_clean(
     GROUP BY i.country, p.year"""
 )
 
+COMPANY_PATENTS_PER_YEAR_SQL = with_clean(
+    """SELECT pa.company_id, p.year, count(DISTINCT pa.patent_id) AS patent_count
+    FROM patent_assignee pa JOIN patents p ON p.patent_id = pa.patent_id
+    WHERE pa.company_id <> 'UNKNOWN' AND p.year IS NOT NULL
+    GROUP BY pa.company_id, p.year"""
+)
+
 INVENTOR_NAME_CONFLICTS_SQL = with_clean(
     """SELECT s.inventor_id, s.first_spellings, s.last_spellings, i.name
     FROM (SELECT inventor_id, count(DISTINCT name_first) AS first_spellings, count(DISTINCT name_last) AS last_spellings
