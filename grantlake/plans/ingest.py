@@ -49,11 +49,16 @@ class DuplicatePatentError(ValueError):
     """The clean patent table would hold a patent id more than once."""
 
 
-def read_bulk_folder(spark: SparkSession, raw_dir: str) -> RawTables:
-    """Scan and resolve the bulk files of ``raw_dir`` (plain or zipped)."""
+def read_bulk_folder(spark: SparkSession, raw_dir: str, splittable: bool = False) -> RawTables:
+    """Scan and resolve the bulk files of ``raw_dir`` (plain or zipped).
+
+    ``splittable`` reads plain files in byte-range splits (see
+    :func:`grantlake.sources.tsv.scan_tsv`); only for inputs without quoted
+    line breaks.
+    """
 
     def scan(name: str, required: bool = True, tolerant: bool = False) -> DataFrame | None:
-        return scan_first_available(spark, raw_dir, [name], required=required, tolerant=tolerant)
+        return scan_first_available(spark, raw_dir, [name], required=required, tolerant=tolerant, splittable=splittable)
 
     return RawTables.from_frames(
         patents=scan(PATENT_FILE, tolerant=True),
@@ -93,9 +98,9 @@ class IngestResult:
     counts: DataFrame
 
 
-def ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
+def ingest(spark: SparkSession, raw_dir: str, out_dir: str, splittable: bool = False) -> IngestResult:
     """Run the whole ingest from ``raw_dir`` into ``out_dir``; returns row counts per table."""
-    raw = read_bulk_folder(spark, raw_dir)
+    raw = read_bulk_folder(spark, raw_dir, splittable)
     work = new_work_dir(spark, "ingest")
     staged = stage_raw(raw, work)
     t = CleanTables.build(staged)

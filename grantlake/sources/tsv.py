@@ -124,17 +124,21 @@ def _records(path: str, names: list[str], tolerant: bool, by_position: bool = Fa
 
 
 def _scan_files(spark: SparkSession, paths: list[str], names: list[str], tolerant: bool, by_position: bool = False) -> DataFrame:
-    """One Spark task per file; each task streams its file's records as Arrow batches."""
-    files = list(paths)
+    """One Spark task per file; each task streams its file's records as Arrow batches.
+
+    The file list reaches executors as a broadcast variable (once per
+    executor), and each task receives only its file's index.
+    """
+    files = spark.sparkContext.broadcast(list(paths))
     schema = ", ".join(f"`{n}` string" for n in names)
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
         for b in batches:
             for i in b.column(0).to_pylist():
-                yield from _records(files[i], names, tolerant, by_position)
+                yield from _records(files.value[i], names, tolerant, by_position)
 
-    ids = spark.range(0, len(files), 1, max(1, len(files)))
+    ids = spark.range(0, len(paths), 1, max(1, len(paths)))
     return ids.mapInArrow(read_partition, schema)
 
 
@@ -149,6 +153,35 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(r.path for r in listed)
 
 
+# Spark CSV options for the splittable path: records never span lines there.
+SPLITTABLE_OPTIONS = {
+    "sep": "\t",
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "false",
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _scan_splittable(spark: SparkSession, pattern: str, columns: list[str] | None) -> DataFrame:
+    """Spark's own CSV reader, split by byte ranges: for inputs without quoted line breaks."""
+    files = list_files(spark, pattern)
+    if not files:
+        raise FileNotFoundError(pattern)
+    header = read_header(files[0])
+    schema = ", ".join(f"`{h}` string" for h in dict.fromkeys(header))
+    df = spark.read.options(**SPLITTABLE_OPTIONS).schema(schema).csv(files)
+    if columns is not None:
+        missing = [c for c in columns if c not in header]
+        if missing:
+            raise ValueError(f"{pattern}: no column {missing} in header {header}")
+        df = df.select(*[F.col(f"`{c}`") for c in columns])
+    return nullify(df)
+
+
 def _scan(spark: SparkSession, pattern: str, columns: list[str] | None, tolerant: bool) -> DataFrame:
     files = list_files(spark, pattern)
     if not files:
@@ -161,17 +194,25 @@ def _scan(spark: SparkSession, pattern: str, columns: list[str] | None, tolerant
     return nullify(_scan_files(spark, files, names, tolerant))
 
 
-def scan_tsv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def scan_tsv(spark: SparkSession, path: str, columns: list[str] | None = None, splittable: bool = False) -> DataFrame:
     """Read bulk TSV file(s) as text columns; missing tokens become NULL.
 
     ``path`` may be a file, a folder or a glob; all files share the first
     file's header names.  A missing file or a quote that never closes fails.
+
+    With ``splittable`` the files are read by Spark's CSV reader in byte-range
+    splits, many tasks per file.  Use it only for inputs known to hold no line
+    break inside a quoted field; broken quoting is then not detected.
     """
+    if splittable:
+        return _scan_splittable(spark, path, columns)
     return _scan(spark, path, columns, tolerant=False)
 
 
-def scan_tsv_tolerant(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def scan_tsv_tolerant(spark: SparkSession, path: str, columns: list[str] | None = None, splittable: bool = False) -> DataFrame:
     """As :func:`scan_tsv`, but records that cannot be parsed are skipped."""
+    if splittable:
+        return _scan_splittable(spark, path, columns)
     return _scan(spark, path, columns, tolerant=True)
 
 
@@ -204,16 +245,24 @@ def _plain_or_zip(spark: SparkSession, path: str) -> list[str] | None:
 
 
 def scan_first_available(
-    spark: SparkSession, folder: str, candidates: list[str], required: bool = True, tolerant: bool = False
+    spark: SparkSession,
+    folder: str,
+    candidates: list[str],
+    required: bool = True,
+    tolerant: bool = False,
+    splittable: bool = False,
 ) -> DataFrame | None:
     """Scan the first candidate bulk file that exists in ``folder``, plain or zipped.
 
     Returns None when none exists and the input is optional; raises
-    FileNotFoundError when it is required.
+    FileNotFoundError when it is required.  ``splittable`` (see
+    :func:`scan_tsv`) applies to plain files; archives are always read whole.
     """
     for name in candidates:
         found = _plain_or_zip(spark, f"{folder.rstrip('/')}/{name}")
         if found is not None:
+            if splittable and not any(f.endswith(ZIP_SUFFIX) for f in found):
+                return _scan_splittable(spark, f"{folder.rstrip('/')}/{name}", None)
             header = read_header(found[0])
             return nullify(_scan_files(spark, found, list(dict.fromkeys(header)), tolerant))
     if required:

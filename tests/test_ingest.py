@@ -108,3 +108,12 @@ def test_ingested_patents_prune_by_year(spark, scratch):
     plan = subset._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     assert sorted(r.patent_id for r in subset.collect()) == ["p3", "p5"]
+
+
+def test_splittable_ingest_gives_the_same_tables(spark, scratch):
+    # The micro rows hold no quoted line breaks, so both readers must agree.
+    raw = write_bulk(os.path.join(scratch, "raw"))
+    exact = I.ingest(spark, raw, os.path.join(scratch, "a")).tables
+    fast = I.ingest(spark, raw, os.path.join(scratch, "b"), splittable=True).tables
+    for name in CLEAN_TABLE_NAMES:
+        assert bag(getattr(fast, name)) == bag(getattr(exact, name)), name

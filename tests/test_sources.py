@@ -131,3 +131,12 @@ def test_mixed_releases(spark, scratch):
     write(os.path.join(scratch, "r2.tsv"), "patent_date\tpatent_title\ttitle\tpatent_id\n2021-01-01\tB\tshadow\tp2\n")
     out = tsv.scan_mixed_releases(spark, [os.path.join(scratch, "r1.tsv"), os.path.join(scratch, "r2.tsv")], C.PATENT_SPECS)
     assert as_rows(out) == [("p1", "A", "2020-01-01"), ("p2", "B", "2021-01-01")]
+
+
+def test_splittable_path_equals_exact_reader_without_quoted_line_breaks(spark, scratch):
+    text = "".join(line for line in TRICKY.splitlines(keepends=True) if not line.startswith("p3") and not line.startswith('break'))
+    path = write(os.path.join(scratch, "g_patent.tsv"), text)
+    exact = as_rows(tsv.scan_tsv(spark, path))
+    fast = as_rows(tsv.scan_tsv(spark, path, splittable=True))
+    assert fast == exact and len(exact) == 4
+    assert as_rows(tsv.scan_tsv(spark, path, ["patent_id"], splittable=True)) == [(r[0],) for r in exact]
