@@ -1,0 +1,37 @@
+"""The Spark SQL forms of the named queries equal their DataFrame forms."""
+
+import pytest
+
+from grantlake.plans import queries as Q
+from grantlake.plans.named_sql import NAMED_QUERIES, run_named_query
+from grantlake.plans.tables import CleanTables
+from tests import micro
+from tests.conftest import data_dir
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+DATAFRAME_FORMS = {
+    "top_inventors_by_name": lambda t: Q.top_inventors_by_name(t),
+    "top_companies_by_name": lambda t: Q.top_companies_by_name(t),
+    "top_countries_share": lambda t: Q.top_countries_share(t),
+    "patents_per_year": lambda t: Q.patents_per_year(t),
+    "patent_details_inner": lambda t: Q.patent_details_inner(t),
+    "prolific_inventors_by_country": lambda t: Q.prolific_inventors_by_country(t, 15),
+    "rank_inventors_by_name": lambda t: Q.rank_inventors_by_name(t),
+}
+
+
+@pytest.mark.parametrize("name", sorted(NAMED_QUERIES))
+def test_sql_form_equals_dataframe_form(spark, name):
+    t = CleanTables.from_parquet_raw(spark, data_dir("sf0.01"))
+    params = {"threshold": 15} if name == "prolific_inventors_by_country" else {}
+    assert rows(run_named_query(spark, t, name, **params)) == rows(DATAFRAME_FORMS[name](t))
+
+
+def test_sql_forms_on_micro_rows(spark):
+    t = micro.clean_tables(spark)
+    assert rows(run_named_query(spark, t, "rank_inventors_by_name")) == [("Anne Lee", 2, 1), ("Bo Chen", 2, 1), ("Unknown", 1, 3)]
+    assert rows(run_named_query(spark, t, "prolific_inventors_by_country", threshold=1)) == [("US", 1, 2)]
