@@ -16,20 +16,23 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Private folders chosen for local sessions without the setting, one per SparkContext.
+_LOCAL_ROOTS: dict[int, str] = {}
+
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (set for local sessions when absent)."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Without the setting, a session's own checkpoint folder is used; a local
+    session without either gets a private temporary folder, while a cluster
+    session fails, since executors could not share a machine-local folder.
+    """
     sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not root:
-        existing = sc.getCheckpointDir()
-        if existing:
-            root = existing
-        elif sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="grantlake-")
-            spark.conf.set(CHECKPOINT_SETTING, root)
-        else:
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
+        root = _LOCAL_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="grantlake-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
