@@ -113,8 +113,15 @@ def summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None
     )
 
 
-def approx_summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None, rsd: float = 0.005) -> DataFrame:
-    """As :func:`summary_metrics` with HyperLogLog++ estimates (``rsd`` relative standard deviation)."""
+def approx_summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None, rsd: float = 0.01) -> DataFrame:
+    """As :func:`summary_metrics` with HyperLogLog++ estimates (``rsd`` relative standard deviation).
+
+    Each estimate shuffles one fixed-size sketch per partition instead of every
+    distinct value.  With the default ``rsd`` (2^14 registers) a 2% error is
+    about 2.5 standard errors for large counts; small counts are estimated by
+    linear counting and are nearly exact.  Lower ``rsd`` for tighter bounds at
+    the cost of larger sketches.
+    """
     p = patents_in_range(t, lo, hi)
     spark: SparkSession = p.sparkSession
 
