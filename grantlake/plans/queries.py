@@ -146,7 +146,8 @@ def inventor_patent_counts(t: CleanTables) -> DataFrame:
     return distinct_count(t.patent_inventor, "rel_id", "patent_id")
 
 
-def _prolific_by_country(t: CleanTables, threshold: int, count_name: str, total_name: str) -> DataFrame:
+def prolific_by_country(t: CleanTables, threshold: int, count_name: str, total_name: str) -> DataFrame:
+    """Per country: inventors with more than ``threshold`` distinct patents and their patents summed."""
     counts = inventor_patent_counts(t).where((F.col("rel_id") != F.lit(UNKNOWN_ID)) & (F.col("patent_count") > F.lit(threshold)))
     with_country = counts.join(t.inventors.select(F.col("inventor_id").alias("rel_id"), "country"), "rel_id")
     return (
@@ -158,7 +159,7 @@ def _prolific_by_country(t: CleanTables, threshold: int, count_name: str, total_
 
 def prolific_inventors_by_country(t: CleanTables, threshold: int = 100) -> DataFrame:
     """Per country: inventors with more than ``threshold`` distinct patents, and their patents summed."""
-    return _prolific_by_country(t, threshold, "num_prolific_inventors", "total_patents_by_them")
+    return prolific_by_country(t, threshold, "num_prolific_inventors", "total_patents_by_them")
 
 
 def rank_inventors_by_name(t: CleanTables) -> DataFrame:

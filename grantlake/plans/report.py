@@ -13,7 +13,7 @@ from grantlake.functions.numbers import round_half_even
 from grantlake.operators.joins import join_split_sentinel
 from grantlake.operators.sentinels import UNKNOWN
 from grantlake.operators.topk import lookup_small, numbered, top_k, top_k_distinct
-from grantlake.plans.queries import _prolific_by_country
+from grantlake.plans.queries import prolific_by_country
 from grantlake.plans.tables import CleanTables
 
 REPORT_SCHEMA = (
@@ -89,7 +89,7 @@ def country_share_of_total(t: CleanTables, k: int = 10) -> DataFrame:
 
 def prolific_summary(t: CleanTables, threshold: int = 100) -> DataFrame:
     """Report form of the prolific-inventor summary: ``(country, num_prolific, total_patents)``."""
-    return _prolific_by_country(t, threshold, "num_prolific", "total_patents")
+    return prolific_by_country(t, threshold, "num_prolific", "total_patents")
 
 
 def ordered_list(df: DataFrame, order: list[Column], item: Column) -> Column:
