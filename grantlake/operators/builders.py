@@ -118,8 +118,15 @@ def company_ids(links: DataFrame) -> DataFrame:
     return links.select("company_id").distinct()
 
 
-def build_companies(links: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per company id and distinct printed spelling; 'Unknown Assignee' when it has none."""
+def build_companies(links: DataFrame, names: DataFrame, canonical: bool = False) -> DataFrame:
+    """One row per company id and distinct printed spelling; 'Unknown Assignee' when it has none.
+
+    With ``canonical`` each id keeps only its most often printed spelling
+    (see :func:`canonical_company_names`), so rankings joined to the table no
+    longer repeat an owner once per spelling.
+    """
+    if canonical:
+        return canonical_company_names(links, names)
     spellings = (
         company_name_candidates(links, names).where(F.col("company_id").isNotNull()).distinct()
     )

@@ -164,3 +164,8 @@ def test_empty_and_reversed_ranges(t):
         ("metrics", "unique_companies", 0),
     ]
     assert D.patent_facts(t, 2021, 2021).select("patent_id").distinct().count() == 2
+
+
+def test_canonical_company_table_has_one_row_per_id(raw):
+    table = B.build_companies(raw.assignee_links, raw.assignee_names, canonical=True)
+    assert bag(table) == Counter([("c1", "ACME INC"), ("c2", "Unknown Assignee"), (None, "Unknown Assignee")])
