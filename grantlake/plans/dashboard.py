@@ -101,18 +101,22 @@ def patent_facts(t: CleanTables, lo: int | None = None, hi: int | None = None) -
     )
 
 
-def summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Distinct patents, inventor names and company names of the range's facts (sentinels count)."""
-    p = patents_in_range(t, lo, hi)
+def _metrics(p: DataFrame, inventors: DataFrame, companies: DataFrame) -> DataFrame:
     spark: SparkSession = p.sparkSession
     n_pat = p.select(F.countDistinct("patent_id")).scalar()
-    n_inv = inventor_side(t, p).select(F.countDistinct("inventor_name")).scalar()
-    n_comp = company_side(t, p).select(F.countDistinct("company_name")).scalar()
+    n_inv = inventors.select(F.countDistinct("inventor_name")).scalar()
+    n_comp = companies.select(F.countDistinct("company_name")).scalar()
     return spark.range(1).select(
         n_pat.alias("total_patents"), n_inv.alias("unique_inventors"), n_comp.alias("unique_companies")
     )
 
 
+def summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Distinct patents, inventor names and company names of the range's facts (sentinels count)."""
+    p = patents_in_range(t, lo, hi)
+    return _metrics(p, inventor_side(t, p), company_side(t, p))
+
+
 def approx_summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None, rsd: float = 0.01) -> DataFrame:
     """As :func:`summary_metrics` with HyperLogLog++ estimates (``rsd`` relative standard deviation).
 
@@ -135,16 +139,26 @@ def approx_summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None
     )
 
 
+def _top_inventors(side: DataFrame, k: int) -> DataFrame:
+    return top_k_distinct(side.where(F.col("inventor_name") != F.lit(UNKNOWN_INVENTOR)), "inventor_name", "patent_id", k)
+
+
+def _top_countries(side: DataFrame, k: int) -> DataFrame:
+    return top_k_distinct(side.where(F.col("country") != F.lit(UNKNOWN)), "country", "patent_id", k)
+
+
+def _per_year(p: DataFrame) -> DataFrame:
+    return p.groupBy("year").agg(F.countDistinct("patent_id").alias("patent_count")).orderBy("year")
+
+
 def range_top_inventors(t: CleanTables, lo: int | None = None, hi: int | None = None, k: int = 10) -> DataFrame:
     """Top ``k`` inventor names by distinct patents in the range; 'Unknown Inventor' excluded."""
-    side = inventor_side(t, patents_in_range(t, lo, hi)).where(F.col("inventor_name") != F.lit(UNKNOWN_INVENTOR))
-    return top_k_distinct(side, "inventor_name", "patent_id", k)
+    return _top_inventors(inventor_side(t, patents_in_range(t, lo, hi)), k)
 
 
 def range_top_countries(t: CleanTables, lo: int | None = None, hi: int | None = None, k: int = 10) -> DataFrame:
     """Top ``k`` inventor countries by distinct patents in the range; 'Unknown' excluded."""
-    side = inventor_side(t, patents_in_range(t, lo, hi)).where(F.col("country") != F.lit(UNKNOWN))
-    return top_k_distinct(side, "country", "patent_id", k)
+    return _top_countries(inventor_side(t, patents_in_range(t, lo, hi)), k)
 
 
 def share_of_top(top: DataFrame, label: str = "country", count: str = "patent_count") -> DataFrame:
@@ -165,12 +179,7 @@ def range_country_share_text(t: CleanTables, lo: int | None = None, hi: int | No
 
 def range_patents_per_year(t: CleanTables, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Distinct patents per year within the range, ascending."""
-    return (
-        patents_in_range(t, lo, hi)
-        .groupBy("year")
-        .agg(F.countDistinct("patent_id").alias("patent_count"))
-        .orderBy("year")
-    )
+    return _per_year(patents_in_range(t, lo, hi))
 
 
 def patent_facts_inner(t: CleanTables, lo: int = DEFAULT_MIN_YEAR, hi: int = DEFAULT_MAX_YEAR) -> DataFrame:
@@ -190,9 +199,14 @@ def _panel(df: DataFrame, panel: str, label: Column, value: Column) -> DataFrame
 
 
 def dashboard_view(t: CleanTables, lo: int | None = None, hi: int | None = None, k: int = 10) -> DataFrame:
-    """Every number of the dashboard for a range as ``(panel, label, value)`` rows."""
-    lo, hi = resolve_bounds(t, lo, hi)
-    m = summary_metrics(t, lo, hi)
+    """Every number of the dashboard for a range as ``(panel, label, value)`` rows.
+
+    The in-range patents and the inventor and company sides are built once
+    and shared by all panels, so identical sub-plans reuse their exchanges.
+    """
+    p = patents_in_range(t, lo, hi)
+    inventors = inventor_side(t, p)
+    m = _metrics(p, inventors, company_side(t, p))
     metrics = m.select(
         F.explode(
             F.array(
@@ -204,9 +218,9 @@ def dashboard_view(t: CleanTables, lo: int | None = None, hi: int | None = None,
     )
     return (
         _panel(metrics, "metrics", F.col("m.l"), F.col("m.v"))
-        .unionByName(_panel(range_top_inventors(t, lo, hi, k), "top_inventors", F.col("inventor_name"), F.col("patent_count")))
-        .unionByName(_panel(range_top_countries(t, lo, hi, k), "top_countries", F.col("country"), F.col("patent_count")))
-        .unionByName(_panel(range_patents_per_year(t, lo, hi), "per_year", F.col("year"), F.col("patent_count")))
+        .unionByName(_panel(_top_inventors(inventors, k), "top_inventors", F.col("inventor_name"), F.col("patent_count")))
+        .unionByName(_panel(_top_countries(inventors, k), "top_countries", F.col("country"), F.col("patent_count")))
+        .unionByName(_panel(_per_year(p), "per_year", F.col("year"), F.col("patent_count")))
     )
 
 
