@@ -77,3 +77,27 @@ def test_year_partitions_prune(spark, scratch):
     plan = subset._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
     assert sorted(r.patent_id for r in subset.collect()) == ["p3", "p5"]
+
+
+def test_report_export_files_hold_the_rankings_in_order(spark, scratch):
+    from grantlake.plans import queries as Q
+
+    t = micro.clean_tables(spark)
+    out = os.path.join(scratch, "report")
+    counts = {r.file_name: r.row_count for r in X.report_export(t, out).collect()}
+    assert counts == {"top_inventors.csv": 5, "top_companies.csv": 4, "country_trends.csv": 2, "patent_report.json": 1}
+
+    def read_parts(name):
+        parts = sorted(glob.glob(os.path.join(out, name, "part-*")))
+        assert len(parts) == 1
+        with open(parts[0], encoding="utf-8", newline="") as f:
+            return list(csv.reader(f, quoting=csv.QUOTE_NOTNULL))
+
+    inv = read_parts("top_inventors.csv")
+    assert inv[0] == ["inventor_name", "patent_count"]
+    assert [(r[0], int(r[1])) for r in inv[1:]] == [tuple(r) for r in R.top_inventors_by_id(t).collect()]
+    comp = read_parts("top_companies.csv")
+    assert [(r[0], int(r[1])) for r in comp[1:]] == [tuple(r) for r in R.top_companies_by_id(t).collect()]
+    years = read_parts("country_trends.csv")
+    assert years[0] == ["year", "patent_count"]
+    assert [(int(a), int(b)) for a, b in years[1:]] == [tuple(r) for r in Q.patents_per_year(t).collect()]
