@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from grantlake.plans.audits import repeated_patent_ids
 from grantlake.plans.tables import CLEAN_TABLE_NAMES, CleanTables
-from grantlake.sources.published import new_version_id, publish, read_published
+from grantlake.sources.published import VERSION_PREFIX, new_version_id, publish, read_published
 from grantlake.sources.raw import RawTables
 from grantlake.sources.sinks import export_csv
 from grantlake.sources.storage import new_work_dir
@@ -113,10 +113,19 @@ def ingest(spark: SparkSession, raw_dir: str, out_dir: str, splittable: bool = F
         publish(getattr(t, name), out_dir, name, version, partition_by=PARTITIONING.get(name))
     stored = read_ingested(spark, out_dir)
     for name, file_name in CSV_EXPORTS.items():
-        export_csv(getattr(stored, name), f"{out_dir.rstrip('/')}/{file_name}")
+        export_csv(getattr(stored, name), csv_version_path(out_dir, file_name, version))
     return IngestResult(version, stored, table_counts(stored))
 
 
+def csv_version_path(out_dir: str, file_name: str, version: str) -> str:
+    """Folder of one run's CSV export: ``<out_dir>/<file_name>/v-<version>``.
+
+    Each run writes its own version, so a rerun or restart never deletes or
+    appends to an earlier export; the newest complete version is the current one.
+    """
+    return f"{out_dir.rstrip('/')}/{file_name}/{VERSION_PREFIX}{version}"
+
+
 def table_counts(t: CleanTables) -> DataFrame:
     """``(table_name, row_count)`` for each clean table."""
     parts = [getattr(t, n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in CLEAN_TABLE_NAMES]

@@ -26,6 +26,7 @@ from grantlake.operators.cleaning import filter_year_range
 from grantlake.operators.sentinels import UNKNOWN, UNKNOWN_ID
 from grantlake.operators.topk import top_k_distinct
 from grantlake.plans.dashboard import DEFAULT_MAX_YEAR, DEFAULT_MIN_YEAR, facts_dashboard
+from grantlake.plans.ingest import csv_version_path
 from grantlake.plans.report import ordered_list
 from grantlake.sources.published import new_version_id, publish, read_published
 from grantlake.sources.raw import resolve_abstracts, resolve_patents
@@ -74,7 +75,7 @@ def legacy_ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
         publish(tables[name], out_dir, name, version)
     stored = read_legacy(spark, out_dir)
     for name, file_name in CSV_EXPORTS.items():
-        export_csv(stored[name], f"{out_dir.rstrip('/')}/{file_name}")
+        export_csv(stored[name], csv_version_path(out_dir, file_name, version))
     parts = [stored[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in LEGACY_TABLES]
     out = parts[0]
     for p in parts[1:]:

@@ -52,18 +52,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def export_csv(df: DataFrame, path: str, single_part: bool = False, order: list | None = None) -> None:
+def export_csv(
+    df: DataFrame, path: str, single_part: bool = False, order: list | None = None, mode: str = "errorifexists"
+) -> None:
     """Write CSV with a header and minimal quoting.
 
     ``single_part`` writes one part file (only for small report tables, where
-    ``order`` fixes the row order).
+    ``order`` fixes the row order).  An existing ``path`` is an error unless
+    the caller asks for ``mode="overwrite"``.
     """
     out = df
     if single_part:
         out = out.coalesce(1)
         if order:
             out = out.sortWithinPartitions(*order)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -89,11 +92,14 @@ def report_json_text(report: DataFrame) -> str:
     return json.dumps(doc, indent=2, ensure_ascii=True, allow_nan=False)
 
 
-def export_json(report: DataFrame, path: str) -> str:
-    """Write the report as one JSON document (a one-part text folder); returns the text."""
+def export_json(report: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write the report as one JSON document (a one-part text folder); returns the text.
+
+    An existing ``path`` is an error unless the caller asks for ``mode="overwrite"``.
+    """
     text = report_json_text(report)
     spark = report.sparkSession
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode(mode).text(path)
     return text
 
 
@@ -103,13 +109,13 @@ def read_report_json(spark: SparkSession, path: str) -> DataFrame:
     return doc.select(F.from_json("value", REPORT_SCHEMA).alias("r")).select("r.*")
 
 
-def write_by_year(df: DataFrame, path: str, col: str = "year") -> None:
+def write_by_year(df: DataFrame, path: str, col: str = "year", mode: str = "errorifexists") -> None:
     """Store a table with one folder per ``col`` value (NULL in its own folder).
 
     Rows are sorted by ``col`` within each task first, so every task writes one
     file per value instead of keeping a writer open for each.
     """
-    df.sortWithinPartitions(col).write.mode("overwrite").partitionBy(col).parquet(path)
+    df.sortWithinPartitions(col).write.mode(mode).partitionBy(col).parquet(path)
 
 
 def partition_counts(spark: SparkSession, path: str, col: str = "year") -> DataFrame:
