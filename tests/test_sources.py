@@ -140,3 +140,10 @@ def test_splittable_path_equals_exact_reader_without_quoted_line_breaks(spark, s
     fast = as_rows(tsv.scan_tsv(spark, path, splittable=True))
     assert fast == exact and len(exact) == 4
     assert as_rows(tsv.scan_tsv(spark, path, ["patent_id"], splittable=True)) == [(r[0],) for r in exact]
+
+
+def test_mixed_releases_with_headers_differing_only_in_case(spark, scratch):
+    # Both "Title" and "title" match the title aliases; the first in header order wins.
+    write(os.path.join(scratch, "r.tsv"), "patent_id\tTitle\ttitle\tPATENT_DATE\np1\tfirst\tsecond\t2020-01-01\n")
+    out = tsv.scan_mixed_releases(spark, [os.path.join(scratch, "r.tsv")], C.PATENT_SPECS)
+    assert as_rows(out) == [("p1", "first", "2020-01-01")]
