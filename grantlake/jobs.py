@@ -175,6 +175,11 @@ def company_patents_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return A.company_patents_per_year(_clean(spark, folder))
 
 
+def inventor_first_last_year(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last grant year and dated patents per inventor link id."""
+    return A.inventor_first_last_year(_clean(spark, folder))
+
+
 def inventor_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Inventor ids spelled in more than one way, with the chosen name."""
     return A.inventor_name_conflicts(_raw(spark, folder))

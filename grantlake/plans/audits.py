@@ -61,6 +61,25 @@ def company_patents_per_year(t: CleanTables) -> DataFrame:
     return links.join(dated, "patent_id").groupBy("company_id", "year").agg(F.countDistinct("patent_id").alias("patent_count"))
 
 
+def inventor_first_last_year(t: CleanTables) -> DataFrame:
+    """Per inventor link id ('UNKNOWN' excluded): first and last grant year and distinct dated patents.
+
+    One aggregation keyed by id after a join on patent id; min and max combine
+    map-side, and the distinct count is keyed on (id, patent) first.
+    """
+    links = t.patent_inventor.where(F.col("rel_id") != F.lit(UNKNOWN_ID))
+    dated = t.patents.select("patent_id", "year").where(F.col("year").isNotNull())
+    return (
+        links.join(dated, "patent_id")
+        .groupBy(F.col("rel_id").alias("inventor_id"))
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.countDistinct("patent_id").alias("patent_count"),
+        )
+    )
+
+
 def inventor_name_conflicts(raw: RawTables) -> DataFrame:
     """Inventor ids whose rows spell the first or last name in more than one way, with the chosen name."""
     rows = raw.inventors.where(F.col("inventor_id").isNotNull())
@@ -174,6 +193,7 @@ __all__ = [
     "bad_patent_dates",
     "country_patents_per_year",
     "company_patents_per_year",
+    "inventor_first_last_year",
     "inventor_name_conflicts",
     "namesake_inventor_names",
     "company_spelling_counts",

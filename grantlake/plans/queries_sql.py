@@ -235,6 +235,14 @@ COMPANY_PATENTS_PER_YEAR_SQL = with_clean(
     GROUP BY pa.company_id, p.year"""
 )
 
+INVENTOR_FIRST_LAST_YEAR_SQL = with_clean(
+    """SELECT pi.rel_id AS inventor_id, min(p.year) AS first_year, max(p.year) AS last_year,
+           count(DISTINCT pi.patent_id) AS patent_count
+    FROM patent_inventor pi JOIN patents p ON p.patent_id = pi.patent_id
+    WHERE pi.rel_id <> 'UNKNOWN' AND p.year IS NOT NULL
+    GROUP BY pi.rel_id"""
+)
+
 INVENTOR_NAME_CONFLICTS_SQL = with_clean(
     """SELECT s.inventor_id, s.first_spellings, s.last_spellings, i.name
     FROM (SELECT inventor_id, count(DISTINCT name_first) AS first_spellings, count(DISTINCT name_last) AS last_spellings
