@@ -1,12 +1,8 @@
 """Connected components of company ids linked by shared printed spellings.
 
-Ids and spellings form a bipartite graph.  Components are found by min-label
-propagation: every id starts with itself as label; each round a spelling takes
-the smallest label of its ids and each id the smallest label of its
-spellings.  Rounds are two aggregations with map-side combining, so a
-spelling shared by very many ids is reduced per partition before the shuffle.
-The loop stops when no label changes; labels are checkpointed every round so
-the plan does not grow with the number of rounds.
+Every id is linked to the smallest id with the same spelling, which joins the
+same ids as all pairs would. The components of those links are found in a number
+of rounds that grows with the logarithm of the longest chain of spellings.
 """
 
 from __future__ import annotations
@@ -14,38 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.sources.storage import work_root
+from grantlake.operators.graph import connected_components
 
 
-def spelling_components(candidates: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def spelling_components(candidates: DataFrame) -> DataFrame:
     """``(company_id, component_id)`` for every non-NULL id of ``(company_id, organization)`` pairs.
 
     component_id is the smallest id of the component (by code point); an id
     sharing no spelling is its own component.
     """
-    spark = candidates.sparkSession
-    work_root(spark)
-    edges = (
-        candidates.where(F.col("company_id").isNotNull())
-        .select("company_id", "organization")
-        .distinct()
-        .checkpoint()
-    )
-    labels = edges.select("company_id").distinct().withColumn("label", F.col("company_id")).checkpoint()
-    for _ in range(max_rounds):
-        by_spelling = (
-            edges.join(labels, "company_id").groupBy("organization").agg(F.min("label").alias("label"))
-        )
-        proposed = edges.join(by_spelling, "organization").groupBy("company_id").agg(F.min("label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "company_id", "left")
-            .select("company_id", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("company_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("company_id", F.col("label").alias("component_id"))
+    known = candidates.where(F.col("company_id").isNotNull()).select("company_id", "organization").distinct()
+    least = known.where(F.col("organization").isNotNull()).groupBy("organization").agg(F.min("company_id").alias("least"))
+    links = known.join(least, "organization", "left").select("company_id", F.coalesce("least", "company_id").alias("least"))
+    return connected_components(links).select(F.col("id").alias("company_id"), F.col("component").alias("component_id"))
