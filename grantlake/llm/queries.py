@@ -12,8 +12,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm import licenses, mixing, packing, quality, secrets, token_counts, token_files
-from grantlake.llm.tables import read_documents
+from grantlake.llm import licenses, mixing, packing, quality, repeats, secrets, set_join, token_counts, token_files, vectors
+from grantlake.llm.tables import read_documents, read_embeddings
 from grantlake.sources.storage import new_work_dir
 
 
@@ -76,3 +76,24 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into as few 2048-token sequences as possible."""
     return packing.pack_documents(read_documents(spark, folder), _tokenizer("word_bpe_49k.json"), 2048)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles overlap by 85 percent or more."""
+    return set_join.similar_documents(read_documents(spark, folder), words=4, percent=85)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 200-byte strings that occur elsewhere too."""
+    return repeats.remove_repeats(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vectors.near_duplicates(read_embeddings(spark, folder).select("vec_id", "embedding"))

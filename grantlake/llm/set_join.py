@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.llm.shingles import shingle_set, smallest_linked
-from grantlake.llm.tables import settle
+from grantlake.llm.tables import join_to_texts, settle
 from grantlake.operators.graph import connected_components
 
 RUN = 4  # minima that name a list
@@ -154,7 +154,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, miss:
             columns = [batch.column("id"), batch.column("family"), pa.array(map(len, found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())]
             yield pa.record_batch(columns, names=["id", "family", "size", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(families, "id").select("id", "family", "text")
+    texts = join_to_texts(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), families, "id", F.lit(40)).select("id", "family", "text")
     members = settle(texts.mapInArrow(shingles, "id long, family long, size long, shingles binary").where("size > 0"), "family-sets")
     # Sizes of one step differ by at most the factor that the limit allows.
     own = F.floor(F.log(F.col("size").cast("double")) / -math.log(share)).cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlake.sources.storage import new_work_dir
 
@@ -26,3 +27,14 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_to_texts(docs: DataFrame, side: DataFrame, on: str, row_bytes, how: str = "inner", most_bytes: int = 64 << 20) -> DataFrame:
+    """Join the stored table ``side`` to ``docs``, whose texts are large.
+
+    If ``side`` takes at most ``most_bytes`` it goes to every task and the texts stay
+    where they are; otherwise both are shuffled. ``row_bytes`` is an expression for
+    the size of a row of ``side``.
+    """
+    size = side.agg(F.sum(row_bytes)).first()[0] or 0
+    return docs.join(F.broadcast(side) if size <= most_bytes else side, on, how)
