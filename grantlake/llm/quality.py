@@ -106,11 +106,11 @@ def adaptive_limits(measures: DataFrame, spreads: float = 3.0, min_docs: int = 2
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in names]]
     languages = groups.groupBy("_lang").agg(*merged).select("_lang", F.struct("n", *names).alias("language"))
-    corpus = groups.agg(*merged).select(F.lit(1).alias("_one"), F.struct("n", *names).alias("corpus"))
+    corpus = groups.agg(*merged).first()  # one small sketch per measure
     chosen = (
-        groups.select("_lang", "_source", F.lit(1).alias("_one"), F.struct("n", *names).alias("own"))
+        groups.select("_lang", "_source", F.struct("n", *names).alias("own"))
         .join(languages, "_lang")
-        .join(corpus, "_one")
+        .withColumn("corpus", F.struct(F.lit(corpus["n"]).cast("long").alias("n"), *[F.lit(corpus[m]).cast("binary").alias(m) for m in names]))
         .withColumn("used", F.when(F.col("own.n") >= min_docs, F.col("own")).when(F.col("language.n") >= min_docs, F.col("language")).otherwise(F.col("corpus")))
     )
     limits = []

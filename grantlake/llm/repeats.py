@@ -21,10 +21,12 @@ are copies of each other and need distinct ids; an empty table gives an empty re
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ ANCHOR = 50
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _STRETCH = 1 << 16
+_PACKED = 7  # bytes compared at once
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -77,20 +80,22 @@ def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
 def match_lengths(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order of ``text`` and, in that order, the bytes each suffix shares with the one before."""
     n = len(text)
-    rank = text.astype(np.int64)
-    ranks, width = [rank], 1
+    padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(_PACKED, np.int64)])
+    key = np.zeros(n, np.int64)
+    for i in range(_PACKED):  # the first bytes of every suffix in one number
+        key = (key << 9) | padded[i : n + i]
+    ranks, width = [], _PACKED
     while True:
-        after = np.zeros(n, np.int64)
-        after[: n - width] = rank[width:] + 1
-        key = rank * (max(n, 257) + 2) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
-        new = np.empty(n, np.int64)
-        new[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        rank, width = new, 2 * width
-        if rank.max(initial=0) == n - 1:
+        rank = np.empty(n, np.int64)
+        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        if rank[order[-1]] == n - 1:
             break
-        ranks.append(rank)
+        ranks.append((width, rank))
+        key = rank << 32
+        key[: n - width] |= rank[width:] + 1
+        width *= 2
     # The transform's runs: only where one starts is a match measured.
     transform = text[order - 1]
     # Nothing stands before the whole text, so its row is a run of its own.
@@ -98,13 +103,11 @@ def match_lengths(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     heads = np.flatnonzero(np.concatenate([[True], (transform[1:] != transform[:-1]) | whole[1:] | whole[:-1]]))
     here, before = order[heads], order[np.maximum(heads - 1, 0)]
     shared = np.zeros(len(heads), np.int64)
-    for level in range(len(ranks) - 1, -1, -1):
-        step = 1 << level
+    for step, rank in [*reversed(ranks), *[(1, padded)] * (_PACKED - 1)]:
         a, b = here + shared, before + shared
         same = (np.maximum(a, b) < n) & (heads > 0)
-        same[same] = ranks[level][a[same]] == ranks[level][b[same]]
+        same[same] = rank[a[same]] == rank[b[same]]
         shared[same] += step
-    shared = np.minimum(shared, n - np.maximum(here, before))
     # Stream them through the text: each next position matches one byte less.
     sample = np.full(n, -1, np.int64)
     sample[here] = shared
@@ -118,6 +121,8 @@ def repeated_starts(contexts: list[bytes], places: np.ndarray, several: np.ndarr
 
     ``places`` tells where each context lies in the corpus, ``several`` whether it occurs more than once.
     """
+    if not contexts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     sizes = np.array(list(map(len, contexts)))
     starts = np.concatenate([[0], np.cumsum(sizes + 1)])
     text = np.zeros(starts[-1], np.int16)
@@ -161,6 +166,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_contexts: int = 400
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[list[np.ndarray]] = []
+            counts: list[np.ndarray] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 data = np.frombuffer(_bytes(text), np.uint8)
                 if len(data) < length:
@@ -171,15 +177,23 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_contexts: int = 400
                 around = hasher(np.maximum(at - side, 0), np.minimum(at + length, len(data)))
                 # The anchor's distance from the start tells apart surroundings that a text's end cuts short.
                 around ^= mix(np.minimum(at, side).astype(np.uint64))
-                rows.append([np.full(len(at), doc_id), at, hashes[at].view(np.int64), around.view(np.int64)])
-            columns = [np.concatenate(c) for c in zip(*rows)] or [np.zeros(0, np.int64)] * 4
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "at", "anchor", "around"])
+                anchor = hashes[at]
+                order = np.lexsort((at, around, anchor))
+                at, anchor, around = at[order], anchor[order], around[order]
+                # A text that repeats itself has one row with many places.
+                new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])]))
+                counts.append(np.diff(np.append(new, len(at))))
+                rows.append([np.full(len(new), doc_id), anchor[new].view(np.int64), around[new].view(np.int64), at])
+            doc_ids, anchor, around, at = [np.concatenate(c) for c in zip(*rows)] or [np.zeros(0, np.int64)] * 4
+            ends = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
+            places = pa.ListArray.from_arrays(pa.array(ends), pa.array(at))
+            yield pa.record_batch([pa.array(doc_ids), pa.array(anchor), pa.array(around), places], names=["doc_id", "anchor", "around", "places"])
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = settle(texts.mapInArrow(find, "doc_id long, at long, anchor long, around long"), "anchors")
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = settle(texts.mapInArrow(find, "doc_id long, anchor long, around long, places array<long>"), "anchors")
+    repeated = found.groupBy("anchor").agg(F.sum(F.size("places")).alias("n")).where("n > 1").select("anchor")
     found = settle(found.join(repeated, "anchor"), "repeated-anchors")
-    contexts = settle(found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")), "contexts")
+    contexts = settle(found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", F.col("places")[0].alias("at"))).alias("first"), F.sum(F.size("places")).alias("n")), "contexts")
 
     per_doc = settle(contexts.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "anchor", "around", "n")).alias("wanted")), "wanted-contexts")
 
@@ -211,27 +225,38 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_contexts: int = 400
     )
 
     def index(table: pa.Table) -> pa.Table:
-        doc, low, inner, n = (table[c].to_numpy() for c in ("doc_id", "low", "inner", "n"))
+        anchor, around, doc, low, inner, n = (table[c].to_numpy() for c in ("anchor", "around", "doc_id", "low", "inner", "n"))
+        contexts, sizes = table["bytes"].to_pylist(), pc.binary_length(table["bytes"]).to_numpy().astype(np.int64)
+        # A repeated string reaches at least half of its other bytes to one side of the anchor.
+        # Surroundings that share neither side are a run of their own: if they repeat, they match in full.
+        half = (side + 1) // 2
+        left = [c[i - half : i + ANCHOR] if i >= half else None for c, i in zip(contexts, inner)]
+        right = [c[i : i + ANCHOR + half] if len(c) >= i + ANCHOR + half else None for c, i in zip(contexts, inner)]
+        n_left, n_right = Counter(left), Counter(right)
+        n_left[None] = n_right[None] = 0
+        alone = np.array([n_left[a] < 2 and n_right[b] < 2 for a, b in zip(left, right)])
+        full = np.flatnonzero(alone & (n > 1) & (sizes >= length))
+        rest = np.flatnonzero(~alone)
         # Documents lie far apart on one line, so a place tells the document and the byte.
         line = np.unique(doc, return_inverse=True)[1].astype(np.int64) << 40
-        owner, offset = repeated_starts([b.as_py() for b in table["bytes"]], line + low, n > 1, length)
+        owner, offset = repeated_starts([contexts[i] for i in rest], (line + low)[rest], n[rest] > 1, length)
         order = np.lexsort((offset, owner))
-        owner, offset = owner[order], offset[order]
-        new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (offset[1:] > offset[:-1] + length)]) if len(owner) else np.zeros(0, bool)
+        owner, offset = rest[owner[order]], offset[order]
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (offset[1:] > offset[:-1] + length)
         first = np.flatnonzero(new)
-        last = np.append(first[1:] - 1, len(owner) - 1) if len(owner) else first
-        at = owner[first]
-        return pa.table(
-            {
-                "anchor": table["anchor"].to_numpy()[at],
-                "around": table["around"].to_numpy()[at],
-                "start": offset[first] - inner[at],
-                "end": offset[last] + length - inner[at],
-            }
-        )
+        last = np.append(first[1:], len(owner))[: len(first)] - 1
+        at = np.concatenate([full, owner[first]])
+        start = np.concatenate([np.zeros(len(full), np.int64), offset[first]]) - inner[at]
+        end = np.concatenate([sizes[full], offset[last] + length]) - inner[at]
+        return pa.table({"anchor": anchor[at], "around": around[at], "start": start, "end": end})
 
     marks = dealt.groupBy("part", "common", "low_block", "high_block").applyInArrow(index, "anchor long, around long, start long, end long")
-    spans = found.join(marks, ["anchor", "around"]).select("doc_id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
+    spans = (
+        found.join(marks, ["anchor", "around"])
+        .withColumn("at", F.explode("places"))
+        .select("doc_id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
+    )
     return spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
