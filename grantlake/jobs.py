@@ -412,6 +412,12 @@ def company_spelling_components(spark: SparkSession, folder: str) -> DataFrame:
     return spelling_components(B.company_name_candidates(r.assignee_links, r.assignee_names))
 
 
+def company_trends_by_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct patents per year for each group of company ids linked by shared spellings."""
+    t = _clean(spark, folder)
+    return A.trends_by_component(t.patents, t.patent_assignee, company_spelling_components(spark, folder))
+
+
 # --- older layout -----------------------------------------------------------
 
 

@@ -203,3 +203,17 @@ __all__ = [
     "approx_top_inventors_by_id",
     "UNKNOWN_ID",
 ]
+
+
+def trends_by_component(patents: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+    """``(component_id, year, patent_count)``: one trend for all ids of a renamed owner.
+
+    A company id without a printed spelling is its own component. A patent owned
+    by several ids of one component counts once.
+    """
+    dated = patents.where(F.col("year").isNotNull()).select("patent_id", "year")
+    owned = links.where(F.col("company_id") != F.lit(UNKNOWN_ID)).select("patent_id", "company_id").distinct()
+    named = owned.join(components, "company_id", "left").select("patent_id", F.coalesce("component_id", "company_id").alias("component_id"))
+    # Distinct first, so a component that owns very many patents is counted by many tasks.
+    counted = named.distinct().join(dated, "patent_id").select("component_id", "year", "patent_id").distinct()
+    return counted.groupBy("component_id", "year").agg(F.count(F.lit(1)).alias("patent_count"))

@@ -117,20 +117,18 @@ def summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None
     return _metrics(p, inventor_side(t, p), company_side(t, p))
 
 
-def approx_summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None, rsd: float = 0.01) -> DataFrame:
-    """As :func:`summary_metrics` with HyperLogLog++ estimates (``rsd`` relative standard deviation).
+def approx_summary_metrics(t: CleanTables, lo: int | None = None, hi: int | None = None, log2_registers: int = 16) -> DataFrame:
+    """As :func:`summary_metrics` with HyperLogLog estimates.
 
     Each estimate shuffles one fixed-size sketch per partition instead of every
-    distinct value.  With the default ``rsd`` (2^14 registers) a 2% error is
-    about 2.5 standard errors for large counts; small counts are estimated by
-    linear counting and are nearly exact.  Lower ``rsd`` for tighter bounds at
-    the cost of larger sketches.
+    distinct value. With the default 2^16 registers the standard error is below
+    0.4 percent, so 2 percent is five standard errors.
     """
     p = patents_in_range(t, lo, hi)
     spark: SparkSession = p.sparkSession
 
     def est(df: DataFrame, c: str):
-        return df.select(F.approx_count_distinct(c, rsd).cast("double")).scalar()
+        return df.select(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, log2_registers)), F.lit(0)).cast("double")).scalar()
 
     return spark.range(1).select(
         est(p, "patent_id").alias("total_patents"),

@@ -12,7 +12,8 @@ Inputs (exact column names):
   both exist, else the id lists of ``g_application.tsv``.
 
 Entity tables are not consolidated, so an id may appear on several rows and a
-patent may count once per spelling in the rankings.
+patent may count once per spelling in the rankings. Reports first reduce them to
+one row per id and spelling, so joins grow with the links only.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def read_legacy(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 
 def _rank_by_name(rel: DataFrame, entity: DataFrame, id_col: str, out_name: str, k: int) -> DataFrame:
     named = rel.where(F.col(id_col) != F.lit(UNKNOWN_ID)).join(
-        entity.select(id_col, F.col("name").alias(out_name)), id_col
+        entity.select(id_col, F.col("name").alias(out_name)).distinct(), id_col
     )
     return top_k_distinct(named, out_name, "patent_id", k)
 
@@ -102,7 +103,7 @@ def legacy_report(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
     top_comp = _rank_by_name(rel, comp, "company_id", "company_name", k)
     countries = (
         rel.where(F.col("inventor_id") != F.lit(UNKNOWN_ID))
-        .join(inv.select("inventor_id", "country"), "inventor_id")
+        .join(inv.select("inventor_id", "country").distinct(), "inventor_id")
         .where(F.col("country") != F.lit(UNKNOWN))
     )
     top_ctry = top_k_distinct(countries, "country", "patent_id", k)
@@ -151,8 +152,18 @@ def legacy_facts(tables: dict[str, DataFrame], lo: int = DEFAULT_MIN_YEAR, hi: i
 
 
 def legacy_dashboard(tables: dict[str, DataFrame], lo: int = DEFAULT_MIN_YEAR, hi: int = DEFAULT_MAX_YEAR, k: int = 10) -> DataFrame:
-    """Older dashboard rows ``(panel, label, value)``: no exclusion of unknown names or countries."""
-    return facts_dashboard(legacy_facts(tables, lo, hi), k)
+    """Older dashboard rows ``(panel, label, value)``: no exclusion of unknown names or countries.
+
+    Entity tables repeat an id once per raw row. Every figure counts distinct
+    values, so each spelling of an id enters the joins once.
+    """
+    once = {
+        "patents": tables["patents"],
+        "patent_relationships": tables["patent_relationships"].distinct(),
+        "inventors": tables["inventors"].select("inventor_id", "name", "country").distinct(),
+        "companies": tables["companies"].select("company_id", "name").distinct(),
+    }
+    return facts_dashboard(legacy_facts(once, lo, hi), k)
 
 
 def new_legacy_out_dir(spark: SparkSession) -> str:

@@ -11,7 +11,8 @@ line.  Missing tokens become NULL afterwards, as Spark expressions.
 
 Rows shorter than the header are padded with NULL; longer rows keep the
 header's fields.  A quote that never closes is an error for
-:func:`scan_tsv` and makes :func:`scan_tsv_tolerant` skip that record.
+:func:`scan_tsv` and makes :func:`scan_tsv_tolerant` skip the line that opens it; the next line starts a
+new record, so nothing behind a broken quote is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import csv
 import io
 import sys
 import zipfile
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -76,6 +78,30 @@ def _reader(stream: io.TextIOBase):
     return csv.reader(stream, delimiter="\t", quotechar='"', doublequote=True, strict=True)
 
 
+class _Lines:
+    """Lines of a stream; those of the current record can be read again."""
+
+    def __init__(self, stream: io.TextIOBase):
+        self._stream = stream
+        self._ahead: deque[str] = deque()
+        self._record: list[str] = []
+
+    def __iter__(self) -> _Lines:
+        return self
+
+    def __next__(self) -> str:
+        line = self._ahead.popleft() if self._ahead else next(self._stream)
+        self._record.append(line)
+        return line
+
+    def start_record(self) -> None:
+        self._record.clear()
+
+    def skip_first_line(self) -> None:
+        """Go back to the line after the one on which the current record starts."""
+        self._ahead.extendleft(reversed(self._record[1:]))
+
+
 def read_header(path: str) -> list[str]:
     """Column names of a bulk file (its first record)."""
     with _open_text(path) as stream:
@@ -92,7 +118,8 @@ def _records(path: str, names: list[str], tolerant: bool, by_position: bool = Fa
     position when ``by_position`` is set.
     """
     with _open_text(path) as stream:
-        reader = _reader(stream)
+        lines = _Lines(stream)
+        reader = _reader(lines)
         try:
             header = next(reader)
         except StopIteration:
@@ -103,12 +130,15 @@ def _records(path: str, names: list[str], tolerant: bool, by_position: bool = Fa
         idx = list(range(len(names))) if by_position else [pos.get(n) for n in names]
         cols: list[list] = [[] for _ in names]
         while True:
+            lines.start_record()
             try:
                 rec = next(reader)
             except StopIteration:
                 break
             except csv.Error as e:
                 if tolerant:
+                    lines.skip_first_line()
+                    reader = _reader(lines)
                     continue
                 raise BrokenQuotingError(f"{path}: record near line {reader.line_num}: {e}") from None
             if not rec:

@@ -147,3 +147,15 @@ def test_mixed_releases_with_headers_differing_only_in_case(spark, scratch):
     write(os.path.join(scratch, "r.tsv"), "patent_id\tTitle\ttitle\tPATENT_DATE\np1\tfirst\tsecond\t2020-01-01\n")
     out = tsv.scan_mixed_releases(spark, [os.path.join(scratch, "r.tsv")], C.PATENT_SPECS)
     assert as_rows(out) == [("p1", "first", "2020-01-01")]
+
+
+@pytest.mark.parametrize("at", [0, 5, 11])
+def test_rows_behind_a_broken_quote_are_kept(spark, scratch, at):
+    # The broken record is made up; its quote would otherwise run to the quoted row.
+    lines = [f"a{i}\tx{i}" for i in range(10)] + ['q\t"say ""hi""\nagain"']
+    lines.insert(at, 'broken\t"lost')
+    path = f"{scratch}/broken.tsv"
+    with open(path, "w", newline="") as f:
+        f.write("patent_id\tpatent_abstract\n" + "\n".join(lines) + "\n")
+    rows = {r.patent_id: r.patent_abstract for r in tsv.scan_tsv_tolerant(spark, path).collect()}
+    assert rows == {**{f"a{i}": f"x{i}" for i in range(10)}, "q": 'say "hi"\nagain'}
