@@ -3,44 +3,51 @@
 Bulk files are tab-separated with a header line; a field holding a tab, line
 break, carriage return or double quote is enclosed in double quotes with inner
 quotes doubled.  Spark's CSV reader rewrites CR LF inside quoted fields and
-accepts a quote that never closes, so records are read here with Python's
-standard ``csv`` reader inside Spark tasks: one task per file (or per zip
-archive), streamed in Arrow batches, so files are read in parallel across the
-cluster and nothing passes through the driver but file names and one header
-line.  Missing tokens become NULL afterwards, as Spark expressions.
+accepts a quote that never closes, so records are found here by
+:mod:`grantlake.sources.records` inside Spark tasks.
+
+Plain files are read in byte ranges, many tasks per file.  Files of more than
+one range are read twice: a first pass finds out which ranges start inside a
+quoted field, the second one parses.  A zip archive is read by one task.  Only
+the number of ranges and one header reach the driver.  Missing tokens become
+NULL afterwards, as Spark expressions.
 
 Rows shorter than the header are padded with NULL; longer rows keep the
-header's fields.  A quote that never closes is an error for
-:func:`scan_tsv` and makes :func:`scan_tsv_tolerant` skip the line that opens it; the next line starts a
-new record, so nothing behind a broken quote is lost.
+header's fields; a file without a needed column fails the scan.  A quote that
+never closes is an error for :func:`scan_tsv`.  :func:`scan_tsv_tolerant` skips
+the line that opens it and loses nothing behind it; :func:`broken_lines` gives
+the skipped lines.
 """
 
 from __future__ import annotations
 
-import csv
 import io
 import sys
 import zipfile
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.sources import records
 from grantlake.sources.columns import MissingColumnError, find_column
 from grantlake.sources.raw import nullify
 
 BATCH_ROWS = 20_000
+RANGE_BYTES = 64 << 20
+# More ranges than this share tasks.
+MAX_TASKS = 20_000
 ZIP_SUFFIX = ".zip"
 
-# Fields can be long (abstracts of several thousand characters, or whole
-# records swallowed by a broken quote); never let the reader's limit cut them.
-csv.field_size_limit(sys.maxsize)
+# Names of the wanted columns, or a function that picks them from a header.
+Columns = list[str] | Callable[[list[str]], list[str]] | None
 
-# The per-file reader runs in executor Python workers; ship this module's code
+# The reader runs in executor Python workers; ship this module's code
 # with the task so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,7 +56,7 @@ class BrokenQuotingError(ValueError):
     """A record opens a quote that never closes."""
 
 
-def _local_or_fs(path: str):
+def _open_raw(path: str):
     """Open ``path`` for binary reading on any file system pyarrow knows (local, HDFS, S3...)."""
     if path.startswith("file:"):
         local = path[len("file:"):]
@@ -59,194 +66,175 @@ def _local_or_fs(path: str):
     from pyarrow import fs
 
     filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
+    return io.BufferedReader(filesystem.open_input_file(inner), 1 << 20)
 
 
-def _open_text(path: str) -> io.TextIOBase:
-    """Text stream of a plain file, or of the single member of a zip archive."""
-    raw = _local_or_fs(path)
-    if path.endswith(ZIP_SUFFIX):
-        archive = zipfile.ZipFile(raw)
-        members = [m for m in archive.infolist() if not m.is_dir()]
-        if len(members) != 1:
-            raise ValueError(f"{path}: expected one file in the archive, found {len(members)}")
-        raw = archive.open(members[0])
-    return io.TextIOWrapper(raw, encoding="utf-8", errors="strict", newline="")
+def _open(path: str) -> BinaryIO:
+    """Bytes of a plain file, or of the single member of a zip archive."""
+    raw = _open_raw(path)
+    if not path.endswith(ZIP_SUFFIX):
+        return raw
+    archive = zipfile.ZipFile(raw)
+    members = [m for m in archive.infolist() if not m.is_dir()]
+    if len(members) != 1:
+        raise ValueError(f"{path}: expected one file in the archive, found {len(members)}")
+    return archive.open(members[0])
 
 
-def _reader(stream: io.TextIOBase):
-    return csv.reader(stream, delimiter="\t", quotechar='"', doublequote=True, strict=True)
+def read_header(path: str) -> list[str]:
+    """Column names of a bulk file (its first record)."""
+    with _open(path) as stream:
+        for kind, text in records.read_range(stream, 0, None, False, False):
+            if kind == records.RECORD:
+                return records.split_fields(text)
+    raise ValueError(f"{path}: empty file, no header")
+
+
+def _batches(rows: Iterator[list], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of text rows."""
+    block: list[list] = []
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*block)], names=names)
+
+    for row in rows:
+        block.append(row)
+        if len(block) >= BATCH_ROWS:
+            yield batch()
+            block = []
+    if block:
+        yield batch()
+
+
+def _data_records(r: dict) -> Iterator[tuple[str, str]]:
+    """``(kind, text)`` of what starts in a range, without the header and empty lines."""
+    header_next = r["start"] == 0
+    with _open(r["path"]) as stream:
+        for kind, text in records.read_range(stream, r["start"], r["end"], r["before"], r["behind"]):
+            if header_next and kind == records.RECORD:
+                header_next = False
+            elif text not in ("", "\r"):
+                yield kind, text
+
+
+def _parsed(r: dict, positions: Callable[[str, list[str]], list[int | None]], tolerant: bool) -> Iterator[list]:
+    """The wanted fields of each record that starts in a range."""
+    found = None
+    for kind, text in _data_records(r):
+        if kind == records.BROKEN:
+            if tolerant:
+                continue
+            raise BrokenQuotingError(f"{r['path']}: a quote never closes in {text[:80]!r}")
+        if found is None:
+            found = positions(r["path"], read_header(r["path"]))
+        fields = records.split_fields(text)
+        yield [fields[i] if i is not None and i < len(fields) else None for i in found]
 
 
-class _Lines:
-    """Lines of a stream; those of the current record can be read again."""
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(path, length)`` of the files that ``paths`` (files, folders or globs) stand for."""
+    try:
+        return spark.read.format("binaryFile").load(paths).select("path", "length")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            raise FileNotFoundError(", ".join(paths)) from None
+        raise
 
-    def __init__(self, stream: io.TextIOBase):
-        self._stream = stream
-        self._ahead: deque[str] = deque()
-        self._record: list[str] = []
 
-    def __iter__(self) -> _Lines:
-        return self
+def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for r in batch.to_pylist():
+            with _open(r["path"]) as stream:
+                summary = records.summarize(stream, r["start"], r["end"])
+            yield pa.RecordBatch.from_pylist([r | summary._asdict()], schema=_SURVEYED)
+
+
+_SURVEYED = pa.schema(
+    [("path", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
+    + [(name, pa.bool_()) for name in records.Summary._fields]
+)
+
+
+def _resolve(ranges: pd.DataFrame) -> pd.DataFrame:
+    """Which ranges of one file start or end inside a quoted field."""
+    ranges = ranges.sort_values("start")
+    rows = ranges[list(records.Summary._fields)].itertuples(index=False)
+    states = records.resolve(records.Summary(None if pd.isna(c) else bool(c), bool(o), bool(i)) for c, o, i in rows)
+    return ranges[["path", "start", "end"]].assign(before=[b for b, _ in states], behind=[b for _, b in states])
+
+
+def _ranges(spark: SparkSession, paths: list[str], range_bytes: int) -> tuple[DataFrame, str]:
+    """Byte ranges of all files, spread over tasks, and the first file's path."""
+    whole = F.col("path").endswith(ZIP_SUFFIX) | (F.col("length") <= range_bytes)
+    zero, step = F.lit(0).cast("long"), F.lit(range_bytes).cast("long")
+    starts = F.when(whole, F.array(zero)).otherwise(F.sequence(zero, F.greatest(F.col("length") - 1, zero), step))
+    ranges = _files(spark, paths).select("path", F.explode(starts).alias("start"), F.when(~whole, step).alias("end"))
+    ranges = ranges.withColumn("end", F.col("start") + F.col("end"))
+    count, first, last_start = ranges.agg(F.count("*"), F.min("path"), F.max("start")).first()
+    if not count:
+        raise FileNotFoundError(", ".join(paths))
+    tasks = min(count, MAX_TASKS)
+    split = ranges.where("end IS NOT NULL")
+    no = F.lit(False)
+    out = ranges.where("end IS NULL").select("*", no.alias("before"), no.alias("behind"))
+    if last_start:
+        surveyed = split.repartition(tasks).mapInArrow(_survey, "path string, start long, end long, closes_earlier boolean, open_from_outside boolean, open_from_inside boolean")
+        out = out.unionByName(surveyed.groupBy("path").applyInPandas(_resolve, "path string, start long, end long, before boolean, behind boolean"))
+    return out.repartition(tasks), first
+
+
+def _scan(spark: SparkSession, paths: list[str], columns: Columns, tolerant: bool, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    ranges, first = _ranges(spark, paths, range_bytes)
+    header = read_header(first)
+    names = list(dict.fromkeys(columns(header) if callable(columns) else header if columns is None else columns))
+
+    def positions(path: str, header: list[str]) -> list[int | None]:
+        missing = [n for n in names if n not in header]
+        if missing:
+            raise ValueError(f"{path}: no column {missing} in header {header}")
+        return [header.index(n) for n in names]
 
-    def __next__(self) -> str:
-        line = self._ahead.popleft() if self._ahead else next(self._stream)
-        self._record.append(line)
-        return line
+    positions(first, header)
+    return nullify(_read(ranges, names, lambda r: _parsed(r, positions, tolerant)))
 
-    def start_record(self) -> None:
-        self._record.clear()
 
-    def skip_first_line(self) -> None:
-        """Go back to the line after the one on which the current record starts."""
-        self._ahead.extendleft(reversed(self._record[1:]))
+def _read(ranges: DataFrame, names: list[str], rows_of: Callable[[dict], Iterator[list]]) -> DataFrame:
+    """One text row for each that ``rows_of`` gives for a range."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                yield from _batches(rows_of(r), names)
 
-def read_header(path: str) -> list[str]:
-    """Column names of a bulk file (its first record)."""
-    with _open_text(path) as stream:
-        try:
-            return next(_reader(stream))
-        except StopIteration:
-            raise ValueError(f"{path}: empty file, no header") from None
+    return ranges.mapInArrow(read, ", ".join(f"`{n.replace('`', '``')}` string" for n in names))
 
 
-def _records(path: str, names: list[str], tolerant: bool, by_position: bool = False) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of one file's records, as strings.
+def scan_tsv(spark: SparkSession, path: str, columns: Columns = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Read bulk TSV file(s) as text columns; missing tokens become NULL.
 
-    Fields are matched to ``names`` through the file's own header, or by
-    position when ``by_position`` is set.
+    ``path`` may be a file, a folder or a glob; columns are found by name in
+    each file's own header, and the first file's header names all of them.  A
+    missing file or a quote that never closes fails.
     """
-    with _open_text(path) as stream:
-        lines = _Lines(stream)
-        reader = _reader(lines)
-        try:
-            header = next(reader)
-        except StopIteration:
-            return
-        pos = {}
-        for i, h in enumerate(header):
-            pos.setdefault(h, i)
-        idx = list(range(len(names))) if by_position else [pos.get(n) for n in names]
-        cols: list[list] = [[] for _ in names]
-        while True:
-            lines.start_record()
-            try:
-                rec = next(reader)
-            except StopIteration:
-                break
-            except csv.Error as e:
-                if tolerant:
-                    lines.skip_first_line()
-                    reader = _reader(lines)
-                    continue
-                raise BrokenQuotingError(f"{path}: record near line {reader.line_num}: {e}") from None
-            if not rec:
-                continue
-            n = len(rec)
-            for out, i in zip(cols, idx):
-                out.append(rec[i] if i is not None and i < n else None)
-            if len(cols[0]) >= BATCH_ROWS:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in cols], names=names)
-                cols = [[] for _ in names]
-        if cols and cols[0]:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in cols], names=names)
-
+    return _scan(spark, [path], columns, False, range_bytes)
 
-def _scan_files(spark: SparkSession, paths: list[str], names: list[str], tolerant: bool, by_position: bool = False) -> DataFrame:
-    """One Spark task per file; each task streams its file's records as Arrow batches.
 
-    The file list reaches executors as a broadcast variable (once per
-    executor), and each task receives only its file's index.
-    """
-    files = spark.sparkContext.broadcast(list(paths))
-    schema = ", ".join(f"`{n}` string" for n in names)
-
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(sys.maxsize)
-        for b in batches:
-            for i in b.column(0).to_pylist():
-                yield from _records(files.value[i], names, tolerant, by_position)
+def scan_tsv_tolerant(spark: SparkSession, path: str, columns: Columns = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """As :func:`scan_tsv`, but lines that open a quote that never closes are skipped."""
+    return _scan(spark, [path], columns, True, range_bytes)
 
-    ids = spark.range(0, len(paths), 1, max(1, len(paths)))
-    return ids.mapInArrow(read_partition, schema)
 
+def broken_lines(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``(file, line)`` of what :func:`scan_tsv_tolerant` skips, for review."""
+    ranges, _ = _ranges(spark, [path], range_bytes)
 
-def list_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths of the files matching ``pattern`` (a path, folder or glob), sorted."""
-    try:
-        listed = spark.read.format("binaryFile").load(pattern).select("path").collect()
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            raise FileNotFoundError(pattern) from None
-        raise
-    return sorted(r.path for r in listed)
-
-
-# Spark CSV options for the splittable path: records never span lines there.
-SPLITTABLE_OPTIONS = {
-    "sep": "\t",
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "false",
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
-def _scan_splittable(spark: SparkSession, pattern: str, columns: list[str] | None) -> DataFrame:
-    """Spark's own CSV reader, split by byte ranges: for inputs without quoted line breaks."""
-    files = list_files(spark, pattern)
-    if not files:
-        raise FileNotFoundError(pattern)
-    header = read_header(files[0])
-    schema = ", ".join(f"`{h}` string" for h in dict.fromkeys(header))
-    df = spark.read.options(**SPLITTABLE_OPTIONS).schema(schema).csv(files)
-    if columns is not None:
-        missing = [c for c in columns if c not in header]
-        if missing:
-            raise ValueError(f"{pattern}: no column {missing} in header {header}")
-        df = df.select(*[F.col(f"`{c}`") for c in columns])
-    return nullify(df)
-
-
-def _scan(spark: SparkSession, pattern: str, columns: list[str] | None, tolerant: bool) -> DataFrame:
-    files = list_files(spark, pattern)
-    if not files:
-        raise FileNotFoundError(pattern)
-    header = read_header(files[0])
-    names = list(dict.fromkeys(header)) if columns is None else list(columns)
-    missing = [c for c in names if c not in header]
-    if missing:
-        raise ValueError(f"{pattern}: no column {missing} in header {header}")
-    return nullify(_scan_files(spark, files, names, tolerant))
+    def broken(r: dict) -> Iterator[list]:
+        return ([r["path"], text] for kind, text in _data_records(r) if kind == records.BROKEN)
 
+    return _read(ranges, ["file", "line"], broken)
 
-def scan_tsv(spark: SparkSession, path: str, columns: list[str] | None = None, splittable: bool = False) -> DataFrame:
-    """Read bulk TSV file(s) as text columns; missing tokens become NULL.
 
-    ``path`` may be a file, a folder or a glob; all files share the first
-    file's header names.  A missing file or a quote that never closes fails.
-
-    With ``splittable`` the files are read by Spark's CSV reader in byte-range
-    splits, many tasks per file.  Use it only for inputs known to hold no line
-    break inside a quoted field; broken quoting is then not detected.
-    """
-    if splittable:
-        return _scan_splittable(spark, path, columns)
-    return _scan(spark, path, columns, tolerant=False)
-
-
-def scan_tsv_tolerant(spark: SparkSession, path: str, columns: list[str] | None = None, splittable: bool = False) -> DataFrame:
-    """As :func:`scan_tsv`, but records that cannot be parsed are skipped."""
-    if splittable:
-        return _scan_splittable(spark, path, columns)
-    return _scan(spark, path, columns, tolerant=True)
-
-
-def scan_zipped_tsv(spark: SparkSession, paths: list[str], columns: list[str] | None = None, tolerant: bool = False) -> DataFrame:
+def scan_zipped_tsv(spark: SparkSession, paths: list[str], columns: Columns = None, tolerant: bool = False) -> DataFrame:
     """Read bulk files given by their plain names, each stored as ``<name>.zip`` when the plain file is absent.
 
     When both exist only the plain file is read.  Each archive must hold one
@@ -256,77 +244,62 @@ def scan_zipped_tsv(spark: SparkSession, paths: list[str], columns: list[str] |
     missing = [p for p, c in zip(paths, found) if c is None]
     if missing:
         raise FileNotFoundError(", ".join(missing))
-    chosen = [f for files in found for f in files]
-    header = read_header(chosen[0])
-    names = list(dict.fromkeys(header)) if columns is None else list(columns)
-    return nullify(_scan_files(spark, chosen, names, tolerant))
+    return _scan(spark, found, columns, tolerant)
 
 
-def _plain_or_zip(spark: SparkSession, path: str) -> list[str] | None:
-    """The files of the plain file or folder, else of ``<path>.zip``, else None."""
+def _plain_or_zip(spark: SparkSession, path: str) -> str | None:
+    """The plain file or folder if it holds anything, else ``<path>.zip``, else None."""
     for candidate in (path, path + ZIP_SUFFIX):
         try:
-            files = list_files(spark, candidate)
+            if _files(spark, [candidate]).head(1):
+                return candidate
         except FileNotFoundError:
             continue
-        if files:
-            return files
     return None
 
 
-def scan_first_available(
-    spark: SparkSession,
-    folder: str,
-    candidates: list[str],
-    required: bool = True,
-    tolerant: bool = False,
-    splittable: bool = False,
-) -> DataFrame | None:
-    """Scan the first candidate bulk file that exists in ``folder``, plain or zipped.
+def find_first_available(spark: SparkSession, folder: str, candidates: list[str], required: bool = True) -> str | None:
+    """Path of the first candidate bulk file that exists in ``folder``, plain or zipped.
 
     Returns None when none exists and the input is optional; raises
-    FileNotFoundError when it is required.  ``splittable`` (see
-    :func:`scan_tsv`) applies to plain files; archives are always read whole.
+    FileNotFoundError when it is required.
     """
     for name in candidates:
         found = _plain_or_zip(spark, f"{folder.rstrip('/')}/{name}")
         if found is not None:
-            if splittable and not any(f.endswith(ZIP_SUFFIX) for f in found):
-                return _scan_splittable(spark, f"{folder.rstrip('/')}/{name}", None)
-            header = read_header(found[0])
-            return nullify(_scan_files(spark, found, list(dict.fromkeys(header)), tolerant))
+            return found
     if required:
         raise FileNotFoundError(f"none of {candidates} in {folder}")
     return None
 
 
+def scan_first_available(
+    spark: SparkSession,
+    folder: str,
+    candidates: list[str],
+    required: bool = True,
+    tolerant: bool = False,
+    columns: Columns = None,
+) -> DataFrame | None:
+    """Scan what :func:`find_first_available` finds."""
+    found = find_first_available(spark, folder, candidates, required)
+    return None if found is None else _scan(spark, [found], columns, tolerant)
+
+
 def scan_mixed_releases(spark: SparkSession, paths: list[str], specs, tolerant: bool = False) -> DataFrame:
     """Read files whose headers differ, resolving each file's columns by alias, into one table.
 
-    Files with the same header are scanned together; each group is resolved
-    with ``specs`` and the groups are unioned.
+    The first header, in header order, that matches a spec wins; an optional
+    field that a file lacks is NULL in its rows.
     """
-    files = [f for p in paths for f in list_files(spark, p)]
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        groups.setdefault(tuple(read_header(f)), []).append(f)
-    parts = []
-    for header, members in groups.items():
-        # Read fields by position so headers differing only in case stay distinct,
-        # then resolve each spec against this group's header in Python.
-        names = [f"_c{i}" for i in range(len(header))]
-        raw = _scan_files(spark, members, names, tolerant, by_position=True)
-        cols = []
-        for spec in specs:
-            found = find_column(list(header), spec.aliases)
-            if found is None:
-                if spec.required:
-                    raise MissingColumnError(f"{members[0]}: no column for '{spec.name}'")
-                cols.append(F.lit(None).cast("string").alias(spec.name))
-            else:
-                cols.append(F.col(names[list(header).index(found)]).alias(spec.name))
-        parts.append(nullify(raw.select(*cols)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ranges, first = _ranges(spark, paths, RANGE_BYTES)
+
+    def positions(path: str, header: list[str]) -> list[int | None]:
+        found = [find_column(header, spec.aliases) for spec in specs]
+        for spec, name in zip(specs, found):
+            if name is None and spec.required:
+                raise MissingColumnError(f"{path}: no column for '{spec.name}'")
+        return [None if name is None else header.index(name) for name in found]
+
+    positions(first, read_header(first))
+    return nullify(_read(ranges, [spec.name for spec in specs], lambda r: _parsed(r, positions, tolerant)))

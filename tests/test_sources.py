@@ -133,13 +133,25 @@ def test_mixed_releases(spark, scratch):
     assert as_rows(out) == [("p1", "A", "2020-01-01"), ("p2", "B", "2021-01-01")]
 
 
-def test_splittable_path_equals_exact_reader_without_quoted_line_breaks(spark, scratch):
-    text = "".join(line for line in TRICKY.splitlines(keepends=True) if not line.startswith("p3") and not line.startswith('break'))
-    path = write(os.path.join(scratch, "g_patent.tsv"), text)
+@pytest.mark.parametrize("range_bytes", [7, 40, 1 << 20])
+def test_ranges_of_any_length_give_the_same_rows(spark, scratch, range_bytes):
+    path = write(os.path.join(scratch, "g_patent.tsv"), TRICKY)
     exact = as_rows(tsv.scan_tsv(spark, path))
-    fast = as_rows(tsv.scan_tsv(spark, path, splittable=True))
-    assert fast == exact and len(exact) == 4
-    assert as_rows(tsv.scan_tsv(spark, path, ["patent_id"], splittable=True)) == [(r[0],) for r in exact]
+    assert as_rows(tsv.scan_tsv(spark, path, range_bytes=range_bytes)) == exact and len(exact) == 5
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, scratch):
+    path = write(os.path.join(scratch, "g_patent.tsv"), "patent_id\tv\n" + "".join(f"p{i}\t\"a\n{i}\"\n" for i in range(3000)))
+    df = tsv.scan_tsv(spark, path, range_bytes=4096)
+    assert df.count() == 3000
+    assert df.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_file_without_a_needed_column_fails(spark, scratch):
+    write(os.path.join(scratch, "a.tsv"), "patent_id\tv\np1\t1\n")
+    write(os.path.join(scratch, "b.tsv"), "patent_id\tw\np2\t2\n")
+    with pytest.raises(Exception, match="no column"):
+        tsv.scan_tsv(spark, scratch).collect()
 
 
 def test_mixed_releases_with_headers_differing_only_in_case(spark, scratch):
@@ -149,13 +161,15 @@ def test_mixed_releases_with_headers_differing_only_in_case(spark, scratch):
     assert as_rows(out) == [("p1", "first", "2020-01-01")]
 
 
+@pytest.mark.parametrize("range_bytes", [11, 1 << 20])
 @pytest.mark.parametrize("at", [0, 5, 11])
-def test_rows_behind_a_broken_quote_are_kept(spark, scratch, at):
+def test_rows_behind_a_broken_quote_are_kept(spark, scratch, at, range_bytes):
     # The broken record is made up; its quote would otherwise run to the quoted row.
     lines = [f"a{i}\tx{i}" for i in range(10)] + ['q\t"say ""hi""\nagain"']
     lines.insert(at, 'broken\t"lost')
     path = f"{scratch}/broken.tsv"
     with open(path, "w", newline="") as f:
         f.write("patent_id\tpatent_abstract\n" + "\n".join(lines) + "\n")
-    rows = {r.patent_id: r.patent_abstract for r in tsv.scan_tsv_tolerant(spark, path).collect()}
+    rows = {r.patent_id: r.patent_abstract for r in tsv.scan_tsv_tolerant(spark, path, range_bytes=range_bytes).collect()}
+    assert [r.line for r in tsv.broken_lines(spark, path, range_bytes).collect()] == ['broken\t"lost']
     assert rows == {**{f"a{i}": f"x{i}" for i in range(10)}, "q": 'say "hi"\nagain'}
