@@ -1,6 +1,6 @@
 """Command line: run the ingest, the report or the dashboard as a Spark application.
 
-    spark-submit --py-files grantlake.zip -m grantlake ingest RAW_DIR CLEAN_DIR [--splittable]
+    spark-submit --py-files grantlake.zip -m grantlake ingest RAW_DIR CLEAN_DIR
     python -m grantlake report CLEAN_DIR OUT_DIR [--k 10]
     python -m grantlake dashboard CLEAN_DIR OUT_DIR [--lo 2015 --hi 2020]
 
@@ -28,7 +28,6 @@ def main(argv: list[str] | None = None) -> None:
     p_ingest = sub.add_parser("ingest", help="bulk files to clean tables")
     p_ingest.add_argument("raw_dir")
     p_ingest.add_argument("clean_dir")
-    p_ingest.add_argument("--splittable", action="store_true", help="inputs hold no quoted line breaks")
     p_report = sub.add_parser("report", help="report files from the clean tables")
     p_report.add_argument("clean_dir")
     p_report.add_argument("out_dir")
@@ -42,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"grantlake-{args.command}").getOrCreate()
     if args.command == "ingest":
-        ingest(spark, args.raw_dir, args.clean_dir, splittable=args.splittable).counts.show(truncate=False)
+        ingest(spark, args.raw_dir, args.clean_dir).counts.show(truncate=False)
     elif args.command == "report":
         report_export(read_ingested(spark, args.clean_dir), args.out_dir, args.k).show(truncate=False)
     else:

@@ -6,13 +6,13 @@ Steps:
    inventors, assignee links; optional: locations, printed names), resolve
    its columns by case-insensitive alias and turn missing tokens into NULL.
    A missing file or required column fails here, before anything is written.
-2. Stage the resolved raw rows once as Parquet in the run's work folder, so
-   the text files are parsed a single time and the later steps read columns.
+2. Stage the resolved raw rows once as Parquet in a work folder, so the text
+   files are parsed a single time; the folder is removed at the end.
 3. Build the clean tables and check that no patent id repeats; a repeat fails
    the run before any output is written.
-4. Publish each table as a new complete version (see
-   :mod:`grantlake.sources.published`) and export the patents, inventors and
-   companies tables as CSV.  Link tables are not exported.
+4. Write the tables, and CSV exports of patents, inventors and companies, into
+   one run folder (see :mod:`grantlake.sources.published`).  Readers see it only
+   when all of it is complete.  Link tables are not exported.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from grantlake.plans.audits import repeated_patent_ids
 from grantlake.plans.tables import CLEAN_TABLE_NAMES, CleanTables
-from grantlake.sources.published import VERSION_PREFIX, new_version_id, publish, read_published
+from grantlake.sources.published import latest_run, new_run
+from grantlake.sources import columns as C
 from grantlake.sources.raw import RawTables
-from grantlake.sources.sinks import export_csv
-from grantlake.sources.storage import new_work_dir
+from grantlake.sources.sinks import export_csv, write_by_year
+from grantlake.sources.storage import temporary_work_dir
 from grantlake.sources.tsv import scan_first_available
 
 # Bulk file names of the current layout.
@@ -38,9 +39,8 @@ LOCATION_FILE = "g_location_disambiguated.tsv"
 ASSIGNEE_LINK_FILE = "g_persistent_assignee.tsv"
 ASSIGNEE_NAME_FILE = "g_assignee_not_disambiguated.tsv"
 
-# Stored layout: patents are partitioned by grant year for year-range reads.
-PARTITIONING = {"patents": "year"}
-STORED_SCHEMAS = {"patents": "patent_id string, title string, filing_date date, year int, abstract string"}
+# Patents are stored with one folder per grant year, for year-range reads.
+PATENTS_SCHEMA = "patent_id string, title string, filing_date date, year int, abstract string"
 
 CSV_EXPORTS = {"patents": "clean_patents.csv", "inventors": "clean_inventors.csv", "companies": "clean_companies.csv"}
 
@@ -49,24 +49,25 @@ class DuplicatePatentError(ValueError):
     """The clean patent table would hold a patent id more than once."""
 
 
-def read_bulk_folder(spark: SparkSession, raw_dir: str, splittable: bool = False) -> RawTables:
-    """Scan and resolve the bulk files of ``raw_dir`` (plain or zipped).
+def read_bulk_folder(spark: SparkSession, raw_dir: str) -> RawTables:
+    """Scan and resolve the bulk files of ``raw_dir`` (plain or zipped); only needed columns are parsed."""
 
-    ``splittable`` reads plain files in byte-range splits (see
-    :func:`grantlake.sources.tsv.scan_tsv`); only for inputs without quoted
-    line breaks.
-    """
+    def scan(name: str, specs: tuple[C.ColumnSpec, ...], prefix: str | None = None, **options: bool) -> DataFrame | None:
+        aliases = {a.lower() for s in specs for a in s.aliases}
+
+        def needed(header: list[str]) -> list[str]:
+            found = [h for h in header if h.lower() in aliases or (prefix and h.startswith(prefix))]
+            return found or header[:1]
 
-    def scan(name: str, required: bool = True, tolerant: bool = False) -> DataFrame | None:
-        return scan_first_available(spark, raw_dir, [name], required=required, tolerant=tolerant, splittable=splittable)
+        return scan_first_available(spark, raw_dir, [name], columns=needed, **options)
 
     return RawTables.from_frames(
-        patents=scan(PATENT_FILE, tolerant=True),
-        abstracts=scan(ABSTRACT_FILE, tolerant=True),
-        inventors=scan(INVENTOR_FILE),
-        assignee_links=scan(ASSIGNEE_LINK_FILE),
-        locations=scan(LOCATION_FILE, required=False),
-        assignee_names=scan(ASSIGNEE_NAME_FILE, required=False),
+        patents=scan(PATENT_FILE, C.PATENT_SPECS, tolerant=True),
+        abstracts=scan(ABSTRACT_FILE, C.ABSTRACT_SPECS, tolerant=True),
+        inventors=scan(INVENTOR_FILE, C.INVENTOR_SPECS),
+        assignee_links=scan(ASSIGNEE_LINK_FILE, C.ASSIGNEE_LINK_SPECS, prefix=C.COMPANY_ID_PREFIX),
+        locations=scan(LOCATION_FILE, C.LOCATION_SPECS, required=False),
+        assignee_names=scan(ASSIGNEE_NAME_FILE, C.ASSIGNEE_NAME_SPECS, required=False),
     ).resolve_all()
 
 
@@ -93,37 +94,29 @@ def stage_raw(raw: RawTables, work_dir: str) -> RawTables:
 
 @dataclass
 class IngestResult:
-    version: str
+    run: str
     tables: CleanTables
     counts: DataFrame
 
 
-def ingest(spark: SparkSession, raw_dir: str, out_dir: str, splittable: bool = False) -> IngestResult:
-    """Run the whole ingest from ``raw_dir`` into ``out_dir``; returns row counts per table."""
-    raw = read_bulk_folder(spark, raw_dir, splittable)
-    work = new_work_dir(spark, "ingest")
-    staged = stage_raw(raw, work)
-    t = CleanTables.build(staged)
-    dup = repeated_patent_ids(t.patents).limit(5).collect()
-    if dup:
-        ids = ", ".join(f"{r.patent_id} x{r.occurrences}" for r in dup)
-        raise DuplicatePatentError(f"repeated patent ids, nothing written: {ids}")
-    version = new_version_id()
-    for name in CLEAN_TABLE_NAMES:
-        publish(getattr(t, name), out_dir, name, version, partition_by=PARTITIONING.get(name))
-    stored = read_ingested(spark, out_dir)
-    for name, file_name in CSV_EXPORTS.items():
-        export_csv(getattr(stored, name), csv_version_path(out_dir, file_name, version))
-    return IngestResult(version, stored, table_counts(stored))
-
-
-def csv_version_path(out_dir: str, file_name: str, version: str) -> str:
-    """Folder of one run's CSV export: ``<out_dir>/<file_name>/v-<version>``.
-
-    Each run writes its own version, so a rerun or restart never deletes or
-    appends to an earlier export; the newest complete version is the current one.
-    """
-    return f"{out_dir.rstrip('/')}/{file_name}/{VERSION_PREFIX}{version}"
+def ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
+    """Run the whole ingest from ``raw_dir`` into a new run folder of ``out_dir``; returns row counts per table."""
+    raw = read_bulk_folder(spark, raw_dir)
+    with temporary_work_dir(spark, "ingest") as work:
+        t = CleanTables.build(stage_raw(raw, work))
+        dup = repeated_patent_ids(t.patents).limit(5).collect()
+        if dup:
+            ids = ", ".join(f"{r.patent_id} x{r.occurrences}" for r in dup)
+            raise DuplicatePatentError(f"repeated patent ids, nothing written: {ids}")
+        with new_run(spark, out_dir) as run:
+            write_by_year(t.patents, f"{run}/patents")
+            for name in CLEAN_TABLE_NAMES:
+                if name != "patents":
+                    getattr(t, name).write.parquet(f"{run}/{name}")
+            stored = _read_run(spark, run)
+            for name, file_name in CSV_EXPORTS.items():
+                export_csv(getattr(stored, name), f"{run}/{file_name}")
+    return IngestResult(run, stored, table_counts(stored))
 
 
 def table_counts(t: CleanTables) -> DataFrame:
@@ -135,10 +128,16 @@ def table_counts(t: CleanTables) -> DataFrame:
     return out
 
 
+def _read_run(spark: SparkSession, run: str) -> CleanTables:
+    patents = spark.read.schema(PATENTS_SCHEMA).parquet(f"{run}/patents")
+    others = {n: spark.read.parquet(f"{run}/{n}") for n in CLEAN_TABLE_NAMES if n != "patents"}
+    return CleanTables(patents=patents.select("patent_id", "title", "filing_date", "year", "abstract"), **others)
+
+
 def read_ingested(spark: SparkSession, out_dir: str) -> CleanTables:
-    """The newest complete clean tables written by :func:`ingest`.
+    """The clean tables of the newest complete run of :func:`ingest`, all of one run.
 
     ``patents`` is stored with one folder per grant year, so a year-range
     filter on it reads only the matching folders.
     """
-    return CleanTables(**{n: read_published(spark, out_dir, n, STORED_SCHEMAS.get(n)) for n in CLEAN_TABLE_NAMES})
+    return _read_run(spark, latest_run(spark, out_dir))

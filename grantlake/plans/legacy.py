@@ -27,9 +27,8 @@ from grantlake.operators.cleaning import filter_year_range
 from grantlake.operators.sentinels import UNKNOWN, UNKNOWN_ID
 from grantlake.operators.topk import top_k_distinct
 from grantlake.plans.dashboard import DEFAULT_MAX_YEAR, DEFAULT_MIN_YEAR, facts_dashboard
-from grantlake.plans.ingest import csv_version_path
 from grantlake.plans.report import ordered_list
-from grantlake.sources.published import new_version_id, publish, read_published
+from grantlake.sources.published import latest_run, new_run
 from grantlake.sources.raw import resolve_abstracts, resolve_patents
 from grantlake.sources.sinks import export_csv, export_json
 from grantlake.sources.storage import new_work_dir
@@ -71,12 +70,12 @@ def build_legacy_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFram
 def legacy_ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Write the four older-layout tables and three CSV exports; returns row counts per table."""
     tables = build_legacy_tables(spark, raw_dir)
-    version = new_version_id()
-    for name in LEGACY_TABLES:
-        publish(tables[name], out_dir, name, version)
+    with new_run(spark, out_dir) as run:
+        for name in LEGACY_TABLES:
+            tables[name].write.parquet(f"{run}/{name}")
+        for name, file_name in CSV_EXPORTS.items():
+            export_csv(spark.read.parquet(f"{run}/{name}"), f"{run}/{file_name}")
     stored = read_legacy(spark, out_dir)
-    for name, file_name in CSV_EXPORTS.items():
-        export_csv(stored[name], csv_version_path(out_dir, file_name, version))
     parts = [stored[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in LEGACY_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -85,7 +84,8 @@ def legacy_ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
 
 
 def read_legacy(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    return {n: read_published(spark, out_dir, n) for n in LEGACY_TABLES}
+    run = latest_run(spark, out_dir)
+    return {n: spark.read.parquet(f"{run}/{n}") for n in LEGACY_TABLES}
 
 
 def _rank_by_name(rel: DataFrame, entity: DataFrame, id_col: str, out_name: str, k: int) -> DataFrame:

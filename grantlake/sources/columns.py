@@ -61,7 +61,11 @@ def has_columns(df: DataFrame, specs: tuple[ColumnSpec, ...]) -> bool:
     return all(find_column(df.columns, s.aliases) is not None for s in specs if s.required)
 
 
-def latest_version_column(df: DataFrame, prefix: str = "disamb_assignee_id_") -> str:
+# Columns of company ids; each release adds its date.
+COMPANY_ID_PREFIX = "disamb_assignee_id_"
+
+
+def latest_version_column(df: DataFrame, prefix: str = COMPANY_ID_PREFIX) -> str:
     """Name of the newest release column: the greatest name with the (case-sensitive) prefix."""
     matches = [c for c in df.columns if c.startswith(prefix)]
     if not matches:
@@ -102,7 +106,7 @@ ASSIGNEE_NAME_SPECS = (
 )
 
 
-def resolve_assignee_links(df: DataFrame, prefix: str = "disamb_assignee_id_") -> DataFrame:
+def resolve_assignee_links(df: DataFrame, prefix: str = COMPANY_ID_PREFIX) -> DataFrame:
     """``(patent_id, assignee_sequence, company_id)`` with the newest release id."""
     newest = latest_version_column(df, prefix)
     keys = resolve_columns(df, ASSIGNEE_LINK_SPECS, "assignee links").columns

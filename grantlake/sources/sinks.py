@@ -112,10 +112,10 @@ def read_report_json(spark: SparkSession, path: str) -> DataFrame:
 def write_by_year(df: DataFrame, path: str, col: str = "year", mode: str = "errorifexists") -> None:
     """Store a table with one folder per ``col`` value (NULL in its own folder).
 
-    Rows are sorted by ``col`` within each task first, so every task writes one
-    file per value instead of keeping a writer open for each.
+    Rows are gathered by ``col`` first, so the number of files follows the size
+    of the table and not tasks times values; large values stay split over tasks.
     """
-    df.sortWithinPartitions(col).write.mode(mode).partitionBy(col).parquet(path)
+    df.hint("rebalance", F.col(col)).sortWithinPartitions(col).write.mode(mode).partitionBy(col).parquet(path)
 
 
 def partition_counts(spark: SparkSession, path: str, col: str = "year") -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -43,6 +45,22 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has itself made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+@contextmanager
+def temporary_work_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`new_work_dir` that is removed at the end, also after an error."""
+    path = new_work_dir(spark, label)
+    try:
+        yield path
+    finally:
+        remove_own_folder(spark, path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` (file or folder) exists, checked through Spark's own file listing."""
     try:

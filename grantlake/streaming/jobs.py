@@ -27,7 +27,7 @@ from grantlake.operators.sentinels import NO_ABSTRACT, UNKNOWN_ID
 from grantlake.plans.report import report_document
 from grantlake.plans.tables import CleanTables
 from grantlake.sources.raw import RawTables
-from grantlake.sources.published import VERSION_PREFIX, latest_version, new_version_id
+from grantlake.sources.published import latest_run, new_run
 from grantlake.sources.sinks import export_json, read_report_json
 from grantlake.sources.storage import exists
 from grantlake.streaming.sources import read_arriving, text_schema
@@ -176,9 +176,9 @@ def report_refresh_stream(
 ) -> None:
     """Append arriving raw rows of the five report inputs and rewrite the report after each batch.
 
-    Each rewrite is a new version folder inside ``<output>/patent_report.json``
+    Each rewrite is a run folder of its own below ``<output>/reports``
     (see :func:`latest_report`), so no earlier report is ever deleted and a
-    replayed batch after a restart only adds a newer version.
+    replayed batch after a restart only adds a newer one.
     ``sources`` maps each raw table name to the folder its files arrive in.
     Each input is its own stream with its own checkpoint; they run one after
     another so each rewrite of the report sees every batch stored before it.
@@ -194,8 +194,8 @@ def report_refresh_stream(
     for name, folder in sources.items():
         def store_and_refresh(batch: DataFrame, batch_id: int, name: str = name) -> None:
             batch.write.mode("overwrite").parquet(f"{staged}/{name}/batch={batch_id}")
-            report_path = f"{paths.output}/{REPORT_NAME}/{VERSION_PREFIX}{new_version_id()}"
-            export_json(staged_report(spark, staged, link_columns, k), report_path)
+            with new_run(spark, f"{paths.output}/reports") as run:
+                export_json(staged_report(spark, staged, link_columns, k), f"{run}/{REPORT_NAME}")
 
         writer = (
             read_arriving(spark, folder, columns[name])
@@ -207,7 +207,4 @@ def report_refresh_stream(
 
 def latest_report(spark: SparkSession, output: str) -> DataFrame:
     """The newest complete report written by :func:`report_refresh_stream`."""
-    path = latest_version(spark, output, REPORT_NAME)
-    if path is None:
-        raise FileNotFoundError(f"no report under {output}")
-    return read_report_json(spark, path)
+    return read_report_json(spark, f"{latest_run(spark, f'{output}/reports')}/{REPORT_NAME}")

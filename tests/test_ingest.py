@@ -8,7 +8,7 @@ import pytest
 from grantlake.plans import ingest as I
 from grantlake.plans.tables import CLEAN_TABLE_NAMES
 from grantlake.sources.columns import MissingColumnError
-from grantlake.sources.published import latest_version, read_published
+from grantlake.sources import storage
 from tests import micro
 
 
@@ -57,8 +57,9 @@ def test_ingest_matches_the_builders(spark, scratch):
     counts = dict((r.table_name, r.row_count) for r in result.counts.collect())
     assert counts == {"patents": 5, "inventors": 5, "companies": 4, "patent_inventor": 7, "patent_assignee": 5}
     for csv_name in I.CSV_EXPORTS.values():
-        assert os.path.isdir(os.path.join(out, csv_name))
-    assert not os.path.exists(os.path.join(out, "patent_inventor.csv"))
+        rows = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(os.path.join(result.run, csv_name))
+        assert rows.count() == counts[csv_name.removeprefix("clean_").removesuffix(".csv")]
+    assert not os.path.exists(os.path.join(result.run, "patent_inventor.csv"))
 
 
 def test_ingest_without_optional_files(spark, scratch):
@@ -73,7 +74,7 @@ def test_repeated_patent_id_fails_before_writing(spark, scratch):
     out = os.path.join(scratch, "clean")
     with pytest.raises(I.DuplicatePatentError):
         I.ingest(spark, raw, out)
-    assert all(latest_version(spark, out, n) is None for n in CLEAN_TABLE_NAMES)
+    assert files_below(out) == []
 
 
 def test_missing_required_file_or_column_fails(spark, scratch):
@@ -86,16 +87,35 @@ def test_missing_required_file_or_column_fails(spark, scratch):
         I.ingest(spark, raw, os.path.join(scratch, "o2"))
 
 
-def test_second_run_replaces_and_reader_sees_complete_versions(spark, scratch):
+def files_below(folder):
+    return [f for _, _, files in os.walk(folder) for f in files]
+
+
+@pytest.mark.parametrize("stop_at", ["clean_patents.csv", "clean_companies.csv"])
+def test_a_stopped_run_leaves_nothing_and_readers_keep_the_last_one(spark, scratch, monkeypatch, stop_at):
     raw = write_bulk(os.path.join(scratch, "raw"))
     out = os.path.join(scratch, "clean")
     first = I.ingest(spark, raw, out)
-    # A stopped attempt leaves a version folder without its commit marker.
-    os.makedirs(os.path.join(out, "patents", "v-99999999T999999999999-stopped"))
+    before, staged = sorted(files_below(out)), sorted(files_below(storage.work_root(spark)))
+    export = I.export_csv
+
+    def stop(df, path, **options):
+        if path.endswith(stop_at):
+            raise KeyboardInterrupt
+        return export(df, path, **options)
+
+    monkeypatch.setattr(I, "export_csv", stop)
+    with pytest.raises(KeyboardInterrupt):
+        I.ingest(spark, raw, out)
+    assert sorted(files_below(out)) == before
+    assert sorted(files_below(storage.work_root(spark))) == staged
+    monkeypatch.undo()
+    # A killed process leaves a folder without its marker, which nobody reads.
+    os.makedirs(os.path.join(out, "v-99999999T999999999999-killed", "patents"))
     second = I.ingest(spark, raw, out)
-    assert second.version != first.version
-    stored = read_published(spark, out, "patents")
-    assert stored.count() == 5
+    assert second.run != first.run
+    for name in CLEAN_TABLE_NAMES:
+        assert bag(getattr(I.read_ingested(spark, out), name)) == bag(getattr(first.tables, name)), name
 
 
 def test_ingested_patents_prune_by_year(spark, scratch):
@@ -108,12 +128,3 @@ def test_ingested_patents_prune_by_year(spark, scratch):
     plan = subset._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     assert sorted(r.patent_id for r in subset.collect()) == ["p3", "p5"]
-
-
-def test_splittable_ingest_gives_the_same_tables(spark, scratch):
-    # The micro rows hold no quoted line breaks, so both readers must agree.
-    raw = write_bulk(os.path.join(scratch, "raw"))
-    exact = I.ingest(spark, raw, os.path.join(scratch, "a")).tables
-    fast = I.ingest(spark, raw, os.path.join(scratch, "b"), splittable=True).tables
-    for name in CLEAN_TABLE_NAMES:
-        assert bag(getattr(fast, name)) == bag(getattr(exact, name)), name
