@@ -141,9 +141,7 @@ def filter_known_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_year_range(spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Clean patents within an inclusive year range (default: all dated years)."""
-    t = _clean(spark, folder)
-    lo_v, hi_v = D.resolve_bounds(t, lo, hi)
-    return P.filter_year_range(t.patents, lo_v, hi_v)
+    return D.in_years(_clean(spark, folder).patents, lo, hi)
 
 
 def explode_application_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,21 +156,24 @@ def canonical_company_names(links: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _known_links(df: DataFrame, patents: DataFrame, id_col: str, out_col: str) -> DataFrame:
-    known = patents.select("patent_id")
-    return df.select("patent_id", F.coalesce(F.col(id_col), F.lit(UNKNOWN_ID)).alias(out_col)).join(
-        known, "patent_id", "left_semi"
-    )
+def inventor_links(inventors: DataFrame) -> DataFrame:
+    """``(patent_id, rel_id)`` per inventor row, of unknown patents too; missing ids become 'UNKNOWN'."""
+    return inventors.select("patent_id", F.coalesce("inventor_id", F.lit(UNKNOWN_ID)).alias("rel_id"))
+
+
+def company_links(links: DataFrame) -> DataFrame:
+    """``(patent_id, company_id)`` per assignee link, of unknown patents too; missing ids become 'UNKNOWN'."""
+    return links.select("patent_id", F.coalesce("company_id", F.lit(UNKNOWN_ID)).alias("company_id"))
 
 
 def build_patent_inventor(inventors: DataFrame, patents: DataFrame) -> DataFrame:
     """``(patent_id, rel_id)`` per inventor row of a known patent; missing ids become 'UNKNOWN'."""
-    return _known_links(inventors, patents, "inventor_id", "rel_id")
+    return inventor_links(inventors).join(patents.select("patent_id"), "patent_id", "left_semi")
 
 
 def build_patent_assignee(links: DataFrame, patents: DataFrame) -> DataFrame:
     """``(patent_id, company_id)`` per assignee link of a known patent; missing ids become 'UNKNOWN'."""
-    return _known_links(links, patents, "company_id", "company_id")
+    return company_links(links).join(patents.select("patent_id"), "patent_id", "left_semi")
 
 
 # ---------------------------------------------------------------------------

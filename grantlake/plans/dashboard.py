@@ -37,68 +37,56 @@ FACT_COLUMNS = ["patent_id", "title", "year", "inventor_name", "company_name", "
 
 def year_bounds(t: CleanTables) -> DataFrame:
     """Smallest and largest grant year; 1976 and 2024 when no patent has a year."""
-    return t.patents.agg(
+    return t.dated_patents.agg(
         F.coalesce(F.min("year"), F.lit(DEFAULT_MIN_YEAR)).cast("int").alias("min_year"),
         F.coalesce(F.max("year"), F.lit(DEFAULT_MAX_YEAR)).cast("int").alias("max_year"),
     )
 
 
-def resolve_bounds(t: CleanTables, lo: int | None, hi: int | None) -> tuple[int, int]:
-    """Explicit bounds, or the default range of :func:`year_bounds`.
-
-    Defaults are fetched once (a one-row aggregate) and used as literals, so
-    the year filter reaches the scan (and partition pruning on a
-    year-partitioned store) and every panel shares one range.
-    """
-    if lo is not None and hi is not None:
-        return lo, hi
-    b = year_bounds(t).collect()[0]
-    return (lo if lo is not None else b.min_year), (hi if hi is not None else b.max_year)
+def in_years(patents: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Patents within the given years; an open end reaches to the first or last year, undated ones never qualify."""
+    if lo is not None:
+        patents = patents.where(F.col("year") >= lo)
+    if hi is not None:
+        patents = patents.where(F.col("year") <= hi)
+    return patents.where(F.col("year").isNotNull())
 
 
 def patents_in_range(t: CleanTables, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    lo_v, hi_v = resolve_bounds(t, lo, hi)
-    return filter_year_range(t.patents.select("patent_id", "title", "year"), lo_v, hi_v)
+    return in_years(t.dated_patents.select("patent_id", "title", "year"), lo, hi)
 
 
-def inventor_side(t: CleanTables, patents: DataFrame) -> DataFrame:
-    """``(patent_id, inventor_name, country)`` per patent row and inventor link (or one empty match)."""
+def _with_inventors(t: CleanTables, patents: DataFrame) -> DataFrame:
+    """Each patent row with each of its inventors' ``inventor_name`` and ``country`` (or one row without any)."""
     inv = t.inventors.select(F.col("inventor_id").alias("rel_id"), F.col("name").alias("_name"), F.col("country").alias("_country"))
-    links = join_split_sentinel(t.patent_inventor.join(patents.select("patent_id"), "patent_id", "left_semi"), inv, "rel_id", "left")
-    rows = patents.select("patent_id").join(links, "patent_id", "left")
+    rows = join_split_sentinel(patents.join(t.inventor_links, "patent_id", "left"), inv, "rel_id", "left")
     return rows.select(
-        "patent_id",
+        *patents.columns,
         F.coalesce("_name", F.lit(UNKNOWN_INVENTOR)).alias("inventor_name"),
         F.coalesce("_country", F.lit(UNKNOWN)).alias("country"),
     )
 
 
+def _with_companies(t: CleanTables, patents: DataFrame) -> DataFrame:
+    """Each patent row with each owner spelling as ``company_name`` (or one row without any)."""
+    comp = t.companies.select("company_id", F.col("name").alias("_name"))
+    rows = join_split_sentinel(patents.join(t.company_links, "patent_id", "left"), comp, "company_id", "left")
+    return rows.select(*patents.columns, F.coalesce("_name", F.lit(UNKNOWN_ASSIGNEE)).alias("company_name"))
+
+
+def inventor_side(t: CleanTables, patents: DataFrame) -> DataFrame:
+    """``(patent_id, inventor_name, country)`` per patent row and inventor link (or one empty match)."""
+    return _with_inventors(t, patents.select("patent_id"))
+
+
 def company_side(t: CleanTables, patents: DataFrame) -> DataFrame:
     """``(patent_id, company_name)`` per patent row, assignee link and spelling (or one empty match)."""
-    comp = t.companies.select("company_id", F.col("name").alias("_name"))
-    links = join_split_sentinel(
-        t.patent_assignee.join(patents.select("patent_id"), "patent_id", "left_semi"), comp, "company_id", "left"
-    )
-    rows = patents.select("patent_id").join(links, "patent_id", "left")
-    return rows.select("patent_id", F.coalesce("_name", F.lit(UNKNOWN_ASSIGNEE)).alias("company_name"))
+    return _with_companies(t, patents.select("patent_id"))
 
 
 def patent_facts(t: CleanTables, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Fact rows for a year range: each patent x inventor x owner spelling, sentinels filled."""
-    p = patents_in_range(t, lo, hi)
-    inv = t.inventors.select(F.col("inventor_id").alias("rel_id"), F.col("name").alias("_iname"), F.col("country").alias("_country"))
-    comp = t.companies.select("company_id", F.col("name").alias("_cname"))
-    pi = join_split_sentinel(t.patent_inventor.join(p.select("patent_id"), "patent_id", "left_semi"), inv, "rel_id", "left")
-    pa = join_split_sentinel(t.patent_assignee.join(p.select("patent_id"), "patent_id", "left_semi"), comp, "company_id", "left")
-    rows = p.join(pi, "patent_id", "left").join(pa, "patent_id", "left")
-    return rows.select(
-        "patent_id",
-        "title",
-        "year",
-        F.coalesce("_iname", F.lit(UNKNOWN_INVENTOR)).alias("inventor_name"),
-        F.coalesce("_cname", F.lit(UNKNOWN_ASSIGNEE)).alias("company_name"),
-        F.coalesce("_country", F.lit(UNKNOWN)).alias("country"),
-    )
+    return _with_companies(t, _with_inventors(t, patents_in_range(t, lo, hi))).select(*FACT_COLUMNS)
 
 
 def _metrics(p: DataFrame, inventors: DataFrame, companies: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def _detail_order() -> list:
     return [F.col(c).asc_nulls_first() for c in DETAIL_COLUMNS]
 
 
+def _only(names: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """Names of the linked ids alone; the semi-join moves below the aggregation that builds the names."""
+    return names.join(links.select(key).distinct(), key, "left_semi")
+
+
 def patent_details_left(t: CleanTables, limit: int = 100) -> DataFrame:
     """Sample of patents with inventor and company names, keeping patents lacking either.
 
@@ -45,7 +50,7 @@ def patent_details_left(t: CleanTables, limit: int = 100) -> DataFrame:
     ``limit`` patent rows by (patent_id, title) can contribute: they are taken
     first and only they are joined (the broadcast side holds ``limit`` rows).
     """
-    first = top_k(t.patents.select("patent_id", "title"), limit, [F.col("patent_id").asc_nulls_first(), F.col("title").asc_nulls_first()])
+    first = top_k(t.dated_patents.select("patent_id", "title"), limit, [F.col("patent_id").asc_nulls_first(), F.col("title").asc_nulls_first()])
     ids = F.broadcast(first.select("patent_id").distinct())
     pi = t.patent_inventor.join(ids, "patent_id", "left_semi")
     pa = t.patent_assignee.join(ids, "patent_id", "left_semi")
@@ -54,8 +59,8 @@ def patent_details_left(t: CleanTables, limit: int = 100) -> DataFrame:
     rows = (
         first.join(pi, "patent_id", "left")
         .join(pa, "patent_id", "left")
-        .join(inv, "rel_id", "left")
-        .join(comp, "company_id", "left")
+        .join(_only(inv, pi, "rel_id"), "rel_id", "left")
+        .join(_only(comp, pa, "company_id"), "company_id", "left")
     )
     return top_k(rows.select(*DETAIL_COLUMNS), limit, _detail_order())
 
@@ -73,17 +78,19 @@ def patent_details_inner(t: CleanTables, limit: int = 100) -> DataFrame:
     pi = t.patent_inventor.join(inv.select("rel_id"), "rel_id", "left_semi")
     pa = t.patent_assignee.join(comp.select("company_id"), "company_id", "left_semi")
     qualifying = (
-        t.patents.select("patent_id", "title")
+        t.dated_patents.select("patent_id", "title")
         .join(pi.select("patent_id"), "patent_id", "left_semi")
         .join(pa.select("patent_id"), "patent_id", "left_semi")
     )
     first = top_k(qualifying, limit, [F.col("patent_id").asc_nulls_first(), F.col("title").asc_nulls_first()])
     ids = F.broadcast(first.select("patent_id").distinct())
+    pi = t.patent_inventor.join(ids, "patent_id", "left_semi")
+    pa = t.patent_assignee.join(ids, "patent_id", "left_semi")
     rows = (
-        first.join(pi.join(ids, "patent_id", "left_semi"), "patent_id")
-        .join(pa.join(ids, "patent_id", "left_semi"), "patent_id")
-        .join(inv, "rel_id")
-        .join(comp, "company_id")
+        first.join(pi, "patent_id")
+        .join(pa, "patent_id")
+        .join(_only(inv, pi, "rel_id"), "rel_id")
+        .join(_only(comp, pa, "company_id"), "company_id")
     )
     return top_k(rows.select(*DETAIL_COLUMNS), limit, _detail_order())
 
@@ -114,7 +121,7 @@ def top_companies_by_name(t: CleanTables, k: int = 10) -> DataFrame:
 
 def distinct_patent_total(t: CleanTables):
     """Scalar subquery: number of distinct patent ids in the patent table."""
-    return t.patents.select(F.countDistinct("patent_id")).scalar()
+    return t.dated_patents.select(F.countDistinct("patent_id")).scalar()
 
 
 def top_countries_share(t: CleanTables, k: int = 10) -> DataFrame:
@@ -134,7 +141,7 @@ def top_countries_share(t: CleanTables, k: int = 10) -> DataFrame:
 def patents_per_year(t: CleanTables) -> DataFrame:
     """Patent rows per non-NULL grant year, ascending."""
     return (
-        t.patents.where(F.col("year").isNotNull())
+        t.dated_patents.where(F.col("year").isNotNull())
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("patent_count"))
         .orderBy("year")

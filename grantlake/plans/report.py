@@ -26,7 +26,7 @@ REPORT_SCHEMA = (
 
 def total_patents(t: CleanTables) -> DataFrame:
     """Row count of the patent table, undated patents included."""
-    return t.patents.agg(F.count(F.lit(1)).alias("total"))
+    return t.dated_patents.agg(F.count(F.lit(1)).alias("total"))
 
 
 def top_k_distinct_per_group(df: DataFrame, group_col: str, value_col: str, k: int = 10) -> DataFrame:

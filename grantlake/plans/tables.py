@@ -21,6 +21,9 @@ class CleanTables:
         patent_inventor: Part,
         patent_assignee: Part,
         patent_ids: Part = None,
+        dated_patents: Part = None,
+        inventor_links: Part = None,
+        company_links: Part = None,
     ) -> None:
         self._parts = dict(
             patents=patents,
@@ -29,6 +32,9 @@ class CleanTables:
             patent_inventor=patent_inventor,
             patent_assignee=patent_assignee,
             patent_ids=patent_ids,
+            dated_patents=dated_patents,
+            inventor_links=inventor_links,
+            company_links=company_links,
         )
 
     def _get(self, name: str) -> DataFrame | None:
@@ -50,6 +56,24 @@ class CleanTables:
         ids = self._get("patent_ids")
         return ids if ids is not None else self.patents.select("patent_id")
 
+    @property
+    def dated_patents(self) -> DataFrame:
+        """Patents without their abstracts; abstracts have unique ids, so the rows are the same."""
+        dated = self._get("dated_patents")
+        return dated if dated is not None else self.patents.drop("abstract")
+
+    @property
+    def inventor_links(self) -> DataFrame:
+        """``patent_inventor`` that may hold unknown patents too, for joins from known ones."""
+        links = self._get("inventor_links")
+        return links if links is not None else self.patent_inventor
+
+    @property
+    def company_links(self) -> DataFrame:
+        """``patent_assignee`` that may hold unknown patents too, for joins from known ones."""
+        links = self._get("company_links")
+        return links if links is not None else self.patent_assignee
+
     @classmethod
     def build(cls, raw: RawTables) -> "CleanTables":
         """Build every table from resolved raw frames (each on first use; nothing is computed yet)."""
@@ -71,6 +95,9 @@ class CleanTables:
             patent_inventor=lambda: B.build_patent_inventor(raw.inventors, raw.patents),
             patent_assignee=lambda: B.build_patent_assignee(raw.assignee_links, raw.patents),
             patent_ids=lambda: raw.patents.select("patent_id"),
+            dated_patents=lambda: B.dated_patents(raw.patents).drop("patent_date"),
+            inventor_links=lambda: B.inventor_links(raw.inventors),
+            company_links=lambda: B.company_links(raw.assignee_links),
         )
 
     @classmethod
