@@ -22,14 +22,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.operators.builders import build_patents
 from grantlake.plans.audits import repeated_patent_ids
 from grantlake.plans.tables import CLEAN_TABLE_NAMES, CleanTables
 from grantlake.sources.published import latest_run, new_run
 from grantlake.sources import columns as C
-from grantlake.sources.raw import RawTables
+from grantlake.sources.raw import RawTables, resolve_abstracts, resolve_patents
 from grantlake.sources.sinks import export_csv, write_by_year
 from grantlake.sources.storage import temporary_work_dir
-from grantlake.sources.tsv import scan_first_available
+from grantlake.sources.tsv import broken_lines, scan_first_available, scan_tsv_tolerant
 
 # Bulk file names of the current layout.
 PATENT_FILE = "g_patent.tsv"
@@ -119,6 +120,19 @@ def ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
     return IngestResult(run, stored, table_counts(stored))
 
 
+def load_damaged_patents(spark: SparkSession, patent_file: str, abstract_file: str, out_dir: str) -> DataFrame:
+    """Load patents from files with broken lines anywhere: writes ``patents`` and, for review, ``quarantine``.
+
+    Only the broken lines are missing from the patents; ``quarantine`` holds them with their ``file``.
+    """
+    patents = resolve_patents(scan_tsv_tolerant(spark, patent_file))
+    abstracts = resolve_abstracts(scan_tsv_tolerant(spark, abstract_file))
+    with new_run(spark, out_dir) as run:
+        build_patents(patents, abstracts).write.parquet(f"{run}/patents")
+        broken_lines(spark, patent_file).unionByName(broken_lines(spark, abstract_file)).write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/patents")
+
+
 def table_counts(t: CleanTables) -> DataFrame:
     """``(table_name, row_count)`` for each clean table."""
     parts = [getattr(t, n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in CLEAN_TABLE_NAMES]
