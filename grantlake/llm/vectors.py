@@ -1,7 +1,8 @@
 """Near-duplicate embeddings found with a forest of random-projection trees.
 
-Every tree parts the vectors again and again along a random direction, where they are
-sparsest near the middle. Vectors close to a cut go to both sides (spill), so few near neighbours part. Near
+Every tree parts the vectors again and again along a random direction, where few of
+them lie. Vectors close to a cut go to both sides; how close follows from the distance
+that linked vectors can have. A group too narrow for such a cut stays whole. Near
 vectors meet in a leaf of at least one tree; within leaves all pairs are compared
 exactly. The trees are fitted on a bounded sample; all vectors pass through them.
 
@@ -30,61 +31,79 @@ from grantlake.llm.shingles import smallest_linked
 from grantlake.llm.tables import settle
 from grantlake.operators.graph import connected_components
 
+TRIED = 4  # directions tried for a cut
+PAYS = 0.85  # a cut must leave at most this share of a node's pairs
 
 @dataclass
 class Tree:
-    """Cuts in breadth-first order: node ``i`` has the children ``2i+1`` and ``2i+2``."""
+    """Cuts in breadth-first order: node ``i`` has the children ``2i+1`` and ``2i+2`` if it is cut."""
 
     directions: np.ndarray
     thresholds: np.ndarray
-    margins: np.ndarray
+    cut: np.ndarray
+    margin: float
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and their leaves; a row near a cut occurs once per leaf."""
         rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-        inner = len(self.thresholds)
-        while inner and nodes[0:1].size and nodes.min() < inner:
+        done = []
+        while len(rows):
+            on = self.cut[nodes]
+            done.append((rows[~on], nodes[~on]))
+            rows, nodes = rows[on], nodes[on]
             along = np.einsum("ij,ij->i", vectors[rows], self.directions[nodes]) - self.thresholds[nodes]
-            left, right = along <= self.margins[nodes], along >= -self.margins[nodes]
+            left, right = along <= self.margin, along >= -self.margin
             rows = np.concatenate([rows[left], rows[right]])
             nodes = np.concatenate([2 * nodes[left] + 1, 2 * nodes[right] + 2])
-        return rows, nodes
+        return tuple(np.concatenate(c) for c in zip(*done)) if done else (rows, nodes)
 
 
-def _sparsest_cut(along: np.ndarray) -> float:
-    """The thinnest place of the middle three fifths, so that dense groups stay whole."""
+def _best_cut(along: np.ndarray, reach: float) -> tuple[float, float]:
+    """The share of pairs left to compare after the best cut, and its place.
+
+    What lies within half of ``reach`` of the cut counts on both sides, so dense groups stay whole.
+    """
     ordered = np.sort(along)
-    n, step = len(ordered), max(1, len(ordered) // 50)
-    low, high = n // 5, max(n // 5 + 1, n - n // 5 - step)
-    if low + step >= n:
-        return float(np.median(ordered))
-    widths = ordered[low + step : high + step] - ordered[low : high][: len(ordered[low + step : high + step])]
-    at = low + int(np.argmax(widths))
-    return float((ordered[at] + ordered[at + step]) / 2)
+    places = np.linspace(*np.quantile(ordered, [0.1, 0.9]), 65)
+    left = np.searchsorted(ordered, places + reach / 2, "right") / len(ordered)
+    right = 1 - np.searchsorted(ordered, places - reach / 2) / len(ordered)
+    work = left**2 + right**2
+    best = int(np.argmin(work))
+    return float(work[best]), float(places[best])
 
 
-def fit_tree(sample: np.ndarray, depth: int, spill: float, seed: int) -> Tree:
-    """Cut ``sample`` (unit vectors) ``depth`` times; ``spill`` is the share of a node's rows that go both ways."""
+def fit_tree(sample: np.ndarray, depth: int, reach: float, least: float, seed: int) -> Tree:
+    """Cut ``sample`` (unit vectors) up to ``depth`` times.
+
+    ``reach`` is the greatest distance of linked vectors. Along a random direction they
+    differ by a normal variable with this deviation, so the margin follows from it. A node
+    stays whole if it has at most ``least`` vectors, or if it is so narrow that every cut
+    would part many links or send most vectors both ways.
+    """
     rng = np.random.default_rng(seed)
     n = 2**depth - 1
-    directions = rng.standard_normal((n, sample.shape[1]))
-    thresholds, margins = np.zeros(n), np.zeros(n)
+    directions, thresholds, cut = np.zeros((n, sample.shape[1])), np.zeros(n), np.zeros(2 * n + 1, bool)
     members = {0: sample}
     for node in range(n):
-        here = members.pop(node)
-        along = here @ directions[node]
-        if len(along):
-            thresholds[node] = _sparsest_cut(along)
-            margins[node] = np.quantile(np.abs(along - thresholds[node]), spill)
-        members[2 * node + 1], members[2 * node + 2] = here[along <= thresholds[node]], here[along > thresholds[node]]
-    return Tree(directions, thresholds, margins)
+        here = members.pop(node, None)
+        if here is None or len(here) <= least:
+            continue
+        tried = rng.standard_normal((TRIED, sample.shape[1]))
+        along = here @ tried.T
+        (work, place), best = min((_best_cut(along[:, i], reach), i) for i in range(TRIED))
+        if work > PAYS:
+            continue
+        directions[node], thresholds[node], cut[node] = tried[best], place, True
+        left = along[:, best] <= place
+        members[2 * node + 1], members[2 * node + 2] = here[left], here[~left]
+    return Tree(directions, thresholds, cut, reach / 3)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int = 10, leaf_rows: int = 1000, spill: float = 0.1, sample_rows: int = 50_000, seed: int = 0) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int = 10, leaf_rows: int = 1000, sample_rows: int = 50_000, seed: int = 0) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (vec_id, embedding).
 
     ``sample_rows`` bounds the vectors that the trees are fitted on.
@@ -96,7 +115,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int = 10,
     rows = settle(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), usable.alias("usable")), "vectors")
     alike = ["embedding"]
     distinct = settle(rows.where("usable").groupBy(*alike).agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    found = [_links_of_length(distinct.where(F.size("embedding") == r[0]), r["count"], threshold, trees, leaf_rows, spill, sample_rows, seed) for r in distinct.groupBy(F.size("embedding")).count().collect()]
+    found = [_links_of_length(distinct.where(F.size("embedding") == r[0]), r["count"], threshold, trees, leaf_rows, sample_rows, seed) for r in distinct.groupBy(F.size("embedding")).count().collect()]
     if not found:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     links = found[0]
@@ -116,7 +135,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, trees: int = 10,
     )
 
 
-def _links_of_length(distinct: DataFrame, n: int, threshold: float, trees: int, leaf_rows: int, spill: float, sample_rows: int, seed: int) -> DataFrame:
+def _links_of_length(distinct: DataFrame, n: int, threshold: float, trees: int, leaf_rows: int, sample_rows: int, seed: int) -> DataFrame:
     """``id, near, links`` per vector and comparison: a link to its group's smallest id, and the copies linked."""
     sample = distinct.orderBy(F.xxhash64("id")).limit(sample_rows).select("embedding").toArrow()["embedding"].combine_chunks()
     unit = _matrix(sample)
@@ -124,7 +143,8 @@ def _links_of_length(distinct: DataFrame, n: int, threshold: float, trees: int,
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     # A leaf gets at least 8 vectors of the sample, so its cuts fit more than a few vectors.
     depth = max(0, min(int(np.ceil(np.log2(max(1, n / leaf_rows)))), int(np.log2(max(1, len(unit) / 8)))))
-    forest = [fit_tree(unit, depth, spill, seed + t) for t in range(trees)]
+    reach, least = float(np.sqrt(max(0.0, 2 - 2 * threshold))), max(8, leaf_rows * len(unit) / n)
+    forest = [fit_tree(unit, depth, reach, least, seed + t) for t in range(trees)]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,5 +29,16 @@ def test_equals_brute_force_with_odd_vectors(spark):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in rows.values())
 
 
+def test_large_group_keeps_its_links_in_deep_trees(spark):
+    rng = np.random.default_rng(5)
+    v = rng.standard_normal((2400, 64))
+    v[:800] = v[0] + 0.3 * rng.standard_normal((800, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    expected = (v @ v.T >= 0.9).sum() - len(v)
+    docs = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = near_duplicates(docs, trees=3, leaf_rows=20).groupBy().sum("n_links").first()[0]
+    assert expected > 100_000 and 0.97 * expected <= found <= expected
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
