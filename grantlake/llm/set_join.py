@@ -2,8 +2,8 @@
 
 Index lists by position: a set's minima under random orders are cut into short
 runs, and each run's position and content name a list. Very similar sets share at
-least one list (``miss`` bounds the chance that they don't). Each list links its
-members to its smallest one only, and linked sets form a family.
+least one list (``miss`` bounds the chance that they don't). Each list ties members
+that resemble each other, mostly through its smallest one, and tied sets form a family.
 
 Skipping blocks: within a family, sets lie in blocks by size, and only neighbouring
 blocks can hold similar sets. Large blocks are dealt into smaller ones, each pair of
@@ -37,6 +37,7 @@ from grantlake.llm.tables import join_to_texts, settle
 from grantlake.operators.graph import connected_components
 
 RUN = 4  # minima that name a list
+ROUNDS = 2  # how often a list is grouped around its smallest member
 
 
 class _Signer:
@@ -79,16 +80,66 @@ def _signatures(docs: DataFrame, words: int, lists: int) -> DataFrame:
     return wanted.mapInArrow(sign, "doc_id long, n_shingles long, print binary, lists array<long>, sketch array<byte>")
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """``id, family`` of sets that may have a similar one."""
-    members = sets.select(F.explode("lists").alias("list"), "id")
-    least = members.groupBy("list").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("list", "least")
-    pairs = members.join(least, "list").where("id != least").select("id", "least").distinct()
+def _most_apart(n: int, share: float, miss: float) -> int:
+    """In how many of ``n`` minima two similar sets differ at most, but for a chance of ``miss``."""
+    chance, k = 0.0, n + 1
+    while chance <= miss:
+        k -= 1
+        chance += math.comb(n, k) * (1 - share) ** k * share ** (n - k)
+    return k
+
+
+def _tie(table: pa.Table) -> pa.Table:
+    """Tie members of the same list that share half of their minima to the smallest of them."""
+    table = table.sort_by([("list", "ascending"), ("id", "ascending")]).combine_chunks()
+    lists, ids = table["list"].to_numpy(), table["id"].to_numpy()
+    sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    edges = [0, *(np.flatnonzero(lists[1:] != lists[:-1]) + 1), len(ids)]
+    least = ids.copy()
+    for low, high in zip(edges, edges[1:]):
+        same = np.zeros((high - low, high - low), np.uint16)
+        for minimum in np.ascontiguousarray(sketches[low:high].T):
+            same += minimum[:, None] == minimum[None, :]
+        least[low:high] = ids[low:high][smallest_linked(2 * same >= sketches.shape[1])]
+    some = least != ids
+    return pa.table({"id": ids[some], "least": least[some]})
+
+
+def _families(sets: DataFrame, apart: int, block_sets: int) -> DataFrame:
+    """``id, family`` of sets that may have a similar one.
+
+    Members of a list that share half of their minima with its smallest one are tied to it.
+    If that leaves any out, they and all that may be similar to them are grouped again
+    around the smallest one left, and what then remains is compared in pairs. Similar sets
+    differ in at most ``apart`` minima, so one that differs less from the smallest member
+    than half by this number has all its similar sets tied to the same member.
+    """
+    rest = sets.select(F.explode("lists").alias("list"), "id")
     mine, theirs = sets.select("id", "sketch"), sets.select(F.col("id").alias("least"), F.col("sketch").alias("other"))
-    # Two sets that are similar to each other are both at least half similar to the first of their family.
     agree = F.size(F.filter(F.zip_with("sketch", "other", lambda a, b: a == b), lambda same: same))
-    near = pairs.join(mine, "id").join(theirs, "least").where(agree * 2 >= F.size("sketch")).select("id", "least")
-    return connected_components(near).select("id", F.col("component").alias("family"))
+    half = F.size("sketch") / 2
+    ties = []
+    for _ in range(ROUNDS):
+        least = rest.groupBy("list").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("list", "least")
+        members = settle(rest.join(least, "list").where("id != least"), "list-members")
+        judged = members.select("id", "least").distinct().join(mine, "id").join(theirs, "least")
+        judged = settle(judged.select("id", "least", (agree >= half).alias("near"), (agree >= half + apart).alias("done")), "judged-members")
+        ties.append(judged.where("near").select("id", "least"))
+        unfinished = members.join(judged.where("NOT near"), ["id", "least"], "left_semi").select("list").distinct()
+        rest = settle(members.join(unfinished, "list", "left_semi").join(judged.where("done"), ["id", "least"], "left_anti").select("list", "id"), "members-left")
+    blocks = settle(rest.groupBy("list").count().where("count > 1").select("list", F.ceil(2 * F.col("count") / block_sets).cast("int").alias("blocks")), "list-blocks")
+    parts = max(1, rest.count() // 5000)
+    # Short lists share tasks; each pair of blocks of a long one has its own.
+    long = F.col("blocks") > 2
+    placed = rest.join(blocks, "list").withColumn("blocks", F.when(long, F.col("blocks")).otherwise(1)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    pairs = placed.join(mine, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.when(long, F.col("list")).otherwise(F.pmod(F.xxhash64("list"), F.lit(parts))).alias("part"),
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "list", "id", "sketch",
+    )
+    near = pairs.groupBy("part", "low", "high").applyInArrow(_tie, "id long, least long")
+    for more in ties:
+        near = near.unionAll(more)
+    return connected_components(near.distinct()).select("id", F.col("component").alias("family"))
 
 
 def _compare(percent: int):
@@ -146,7 +197,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, miss:
     lists = math.ceil(math.log(miss) / math.log(1 - share**RUN))
     signed = settle(_signatures(docs, words, lists), "set-signatures")
     sets = settle(signed.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("id"), F.first("lists").alias("lists"), F.first("sketch").alias("sketch")), "distinct-sets")
-    families = settle(_families(sets), "set-families")
+    families = settle(_families(sets, _most_apart(lists * RUN, share, miss), block_sets), "set-families")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

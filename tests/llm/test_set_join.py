@@ -41,5 +41,14 @@ def test_components_equal_brute_force(spark):
     check(spark, texts, 5, 80)
 
 
+def test_links_survive_many_partly_similar_texts(spark):
+    rng = random.Random(8)
+    common = [f"common{i}" for i in range(60)]
+    texts = [" ".join(rng.sample(common, 34) + [f"own{i}x{j}" for j in range(32)]) for i in range(1200)]
+    texts += [" ".join(common), " ".join(common[1:])]
+    found = check(spark, texts, 1, 80)
+    assert found[1201] == 1200
+
+
 def test_empty_table(spark):
     assert similar_documents(corpus(spark, ["x"]).limit(0)).count() == 0
