@@ -5,35 +5,38 @@ returns documents with the same columns. Every result is stored before the next
 stage starts, so a stage that fails or loses executors restarts from there.
 
 Defined cases: a NULL or empty text fails the quality rules; of documents with one
-id that are alike, all or none stay; an empty table passes through every stage.
+id that are alike, all or none stay; each document without an id counts by itself; an empty table passes through every stage.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.llm import mixing, packing, quality, secrets, set_join
-from grantlake.llm.tables import read_documents, settle
+from grantlake.llm.tables import read_documents, settle, with_row_keys
 
 SEQUENCE_TOKENS = 2048
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _keep(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` returns the ids of; rows without an id have a key instead."""
+    keyed = with_row_keys(docs)
+    chosen = settle(choose(keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")), label)
+    return keyed.join(chosen.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_semi").select(*docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules of its language and source reject."""
-    return _keep(docs, settle(quality.judge(docs).where("kept"), "good-documents"))
+    return _keep(docs, lambda d: quality.judge(d).where("kept"), "good-documents")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its 5-word shingles."""
-    return _keep(docs, settle(set_join.similar_documents(docs, words=5, percent=80).where("doc_id = component_id"), "first-documents"))
+    return _keep(docs, lambda d: set_join.similar_documents(d, words=5, percent=80).where("doc_id = component_id"), "first-documents")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

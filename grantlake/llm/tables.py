@@ -29,6 +29,20 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key``: the doc_id, or for each row without one a number of its own.
+
+    These numbers count down from the largest long, so rows with an id come first. Only
+    the rows without an id are stored, which keeps their numbers the same in every read.
+    """
+    keyed = docs.withColumn("row_key", F.col("doc_id").cast("long"))
+    unnamed = docs.where(F.col("doc_id").cast("long").isNull())
+    if unnamed.isEmpty():
+        return keyed
+    numbered = unnamed.withColumn("row_key", F.lit((1 << 63) - 1) - F.monotonically_increasing_id())
+    return keyed.where("row_key IS NOT NULL").unionAll(settle(numbered, "documents-without-id"))
+
+
 def join_to_texts(docs: DataFrame, side: DataFrame, on: str, row_bytes, how: str = "inner", most_bytes: int = 64 << 20) -> DataFrame:
     """Join the stored table ``side`` to ``docs``, whose texts are large.
 

@@ -22,6 +22,16 @@ def test_stages_take_effect(spark):
     assert ids[1:] == [ids[0] - {last - 2, last - 1}] * 4
 
 
+def test_documents_without_id_stay(spark):
+    texts = [prose(i, 200) for i in range(60)]
+    rows = [(None if i % 4 == 0 else i, t, "en", "a", None) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (None, texts[1] + " end", "en", "a", None)], COLUMNS)
+    good = corpus_pipeline.apply_quality_rules(spark, docs, "").checkpoint()
+    assert good.count() == 61
+    first = corpus_pipeline.drop_near_duplicates(spark, good, "").collect()
+    assert sorted((r["doc_id"] or -1, r["text"]) for r in first) == sorted((r[0] or -1, r[1]) for r in rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
