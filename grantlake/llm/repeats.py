@@ -16,7 +16,7 @@ An anchor found in very many different surroundings is dealt into blocks, and ea
 pair of blocks gets an index of its own.
 
 Defined cases: a NULL text is empty; strings never cross documents; repeated rows
-are copies of each other and need distinct ids; an empty table gives an empty result.
+are copies of each other and need distinct ids or none; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.llm.shingles import mix
-from grantlake.llm.tables import join_to_texts, settle
+from grantlake.llm.tables import join_to_texts, settle, with_row_keys
 
 ANCHOR = 50
 _FACTOR = 0x9E3779B97F4A7C15
@@ -262,7 +262,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_contexts: int = 400
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` of every document: merged byte ranges removed, and the bytes left."""
-    spans = settle(repeated_spans(docs, length), "repeated-spans")
+    keyed = with_row_keys(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "row_key", "text")
+    spans = settle(repeated_spans(keyed.select(F.col("row_key").alias("doc_id"), "text"), length).withColumnRenamed("doc_id", "row_key"), "repeated-spans")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -277,7 +278,6 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(merged, kind), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    joined = join_to_texts(texts, spans, "doc_id", F.size("spans") * 16 + 40, "left")
+    joined = join_to_texts(keyed, spans, "row_key", F.size("spans") * 16 + 40, "left")
     return joined.mapInArrow(drop, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 

@@ -59,3 +59,10 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, block_contexts):
 
 def test_empty_table(spark):
     assert remove_repeats(corpus(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_documents_without_id_take_part(spark):
+    shared = prose(1, 100)
+    docs = spark.createDataFrame([(1, shared), (None, shared), (None, prose(2, 100))], "doc_id long, text string")
+    found = sorted((r["doc_id"] or 0, len(r["kept"])) for r in remove_repeats(docs).collect())
+    assert found == [(0, 0), (0, len(prose(2, 100))), (1, 0)]
