@@ -12,8 +12,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm import licenses, mixing, packing, quality, repeats, secrets, set_join, token_counts, token_files, vectors
-from grantlake.llm.tables import read_documents, read_embeddings
+from grantlake.llm import alignment, divergence, licenses, mixing, packing, page_text, quality, repeats, secrets, set_join, token_counts, token_files, vectors
+from grantlake.llm.tables import read_documents, read_embeddings, read_pages
 from grantlake.sources.storage import new_work_dir
 
 
@@ -97,3 +97,18 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return vectors.near_duplicates(read_embeddings(spark, folder).select("vec_id", "embedding"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    return alignment.align_tokens(read_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def main_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return page_text.extract_main_text(read_pages(spark, folder).select("page_id", "url", "html"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which."""
+    return divergence.source_divergence(read_documents(spark, folder))
