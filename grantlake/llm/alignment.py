@@ -40,6 +40,7 @@ _WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*|\s+")
 # White space on which regular-expression libraries disagree; such texts are one word.
 _UNUSUAL_SPACE = re.compile(r"[^\S \t\n\r]")
 
+_WORDS_AT_ONCE = 20_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _BLOCK_SCHEMA = "block long, doc_id long, " + "".join(f"{c} long, " for c in COUNTS) + "groups_sha256 string, words binary, first_links binary, links binary, pairs array<long>, times array<long>"
 
@@ -66,6 +67,7 @@ class TokenizerPair:
         self._space = self._b.piece_to_id("▁")
         self.a_bytes = [_byte_level(self._a.id_to_token(i) or "") for i in range(self._a.get_vocab_size())]
         self.b_bytes = [_piece_bytes(self._b, i) for i in range(self._b.get_piece_size())]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes))
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of each word; none where the tokens of either tokenizer do not spell it. Words start with a space."""
@@ -127,8 +129,8 @@ class AlignedWords:
         n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
         self.whole = n_a > 0
         a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
-        a_ends = np.cumsum(np.array(list(map(len, tokenizers.a_bytes)))[a_ids])
-        b_ends = np.cumsum(np.array(list(map(len, tokenizers.b_bytes)))[b_ids])
+        a_ends = np.cumsum(tokenizers.a_sizes[a_ids])
+        b_ends = np.cumsum(tokenizers.b_sizes[b_ids])
         a_group, b_group = group_ends(a_ends, b_ends)
         a_word, b_word = (np.repeat(np.arange(len(words)), n) for n in (n_a, n_b))
         ends = b_group == np.arange(len(b_group))
@@ -136,9 +138,7 @@ class AlignedWords:
         cuts = np.union1d(a_ends, b_ends)
         left, right = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
         self.links = (a_ids[left] << 32) | b_ids[right]
-        n_links = np.bincount(a_word[left], minlength=len(words))
-        self.first_link = np.concatenate([[0], np.cumsum(n_links)])
-        self.counts = np.stack([n_a, n_b, np.bincount(b_word[ends], minlength=len(words)), n_links])
+        self.counts = np.stack([n_a, n_b, np.bincount(b_word[ends], minlength=len(words)), np.bincount(a_word[left], minlength=len(words))])
         self.groups = self._write_groups(a_ids, b_ids, a_group, b_group, a_word, b_word, len(words))
 
     @staticmethod
@@ -170,19 +170,21 @@ def _unpack(data: bytes) -> np.ndarray:
 
 def _block_rows(block: int, doc_ids: list, docs: list[np.ndarray], words: list[str], tokenizers: TokenizerPair) -> pa.RecordBatch:
     """One row per document, and a last one with the block's words and pairs."""
-    aligned = AlignedWords(words, tokenizers)
+    parts = [AlignedWords(words[i : i + _WORDS_AT_ONCE], tokenizers) for i in range(0, max(1, len(words)), _WORDS_AT_ONCE)]
+    whole, counts, links = (np.concatenate([getattr(p, name) for p in parts], axis=-1) for name in ("whole", "counts", "links"))
+    groups = list(chain.from_iterable(p.groups for p in parts))
     kept, rows = [np.zeros(0, np.int32)], []
     for doc_id, own in zip(doc_ids, docs):
-        if len(own) and aligned.whole[own].all():
+        if len(own) and whole[own].all():
             kept.append(own)
-            digest = hashlib.sha256(b";".join(map(aligned.groups.__getitem__, own.tolist()))).hexdigest()
-            rows.append([block, doc_id, *aligned.counts[:, own].sum(1).tolist(), digest, _pack(own), None, None, None, None])
+            digest = hashlib.sha256(b";".join(map(groups.__getitem__, own.tolist()))).hexdigest()
+            rows.append([block, doc_id, *counts[:, own].sum(1).tolist(), digest, _pack(own), None, None, None, None])
         else:
             rows.append([block, doc_id, 0, 0, 0, 0, "", _pack(own[:0]), None, None, None, None])
     used = np.bincount(np.concatenate(kept), minlength=len(words))
-    pairs, link = np.unique(aligned.links, return_inverse=True)
-    times = np.bincount(link, np.repeat(used, np.diff(aligned.first_link)), len(pairs)).astype(np.int64)
-    rows.append([block, None, 0, 0, 0, 0, "", b"", _pack(aligned.first_link), _pack(link), pairs, times])
+    pairs, link = np.unique(links, return_inverse=True)
+    times = np.bincount(link, np.repeat(used, counts[3]), len(pairs)).astype(np.int64)
+    rows.append([block, None, 0, 0, 0, 0, "", b"", _pack(np.concatenate([[0], np.cumsum(counts[3])])), _pack(link), pairs, times])
     kinds = [pa.int64()] * 6 + [pa.string()] + [pa.binary()] * 3 + [pa.list_(pa.int64())] * 2
     names = ["block", "doc_id", *COUNTS, "groups_sha256", "words", "first_links", "links", "pairs", "times"]
     return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
@@ -226,7 +228,7 @@ def _add_counts(rows: pa.Table, answers: pa.Table) -> pa.Table:
     return docs.select(["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256"])
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, sentencepiece_file: str, block_chars: int = 16 << 20) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level_file: str, sentencepiece_file: str, block_chars: int = 8 << 20) -> DataFrame:
     """One row per document: its tokens under both tokenizers, their groups and links.
 
     ``n_best`` counts links whose pair of ids occurs most often in the corpus among all
