@@ -63,8 +63,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
     return F.when(F.size(words) < 3, 0).otherwise(_let(_let(hashes, windows), count))
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang, source`` and the five counts of every whole text."""
+def text_measures(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, lang, source``, the columns in ``carry`` and the five counts of every whole text."""
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACE_CHARACTERS, "") != "")
@@ -72,6 +72,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "doc_id",
         "lang",
         "source",
+        *carry,
         F.size(words).cast("long").alias("n_words"),
         F.length(F.translate(text, SPACE_CHARACTERS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -121,8 +122,8 @@ def adaptive_limits(measures: DataFrame, spreads: float = 3.0, min_docs: int = 2
     return settle(chosen.select("_lang", "_source", *limits), "quality-limits")
 
 
-def judge(docs: DataFrame, spreads: float = 3.0, min_docs: int = 200) -> DataFrame:
-    """One row per document: its counts, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, spreads: float = 3.0, min_docs: int = 200, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: its counts, ``base_failed`` and ``kept``, and the columns named in ``carry``.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     3-word windows. ``kept``: not that, and every measure within its group's limits.
@@ -131,11 +132,11 @@ def judge(docs: DataFrame, spreads: float = 3.0, min_docs: int = 200) -> DataFra
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     # A leading mark keeps NULL apart from every real name, the empty one included.
     keys = {f"_{c}": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in ("lang", "source")}
-    measures = settle(text_measures(docs), "text-measures").withColumns({**shares, **keys, "base_failed": failed})
+    measures = settle(text_measures(docs, carry), "text-measures").withColumns({**shares, **keys, "base_failed": failed})
     within = F.lit(True)
     for m in shares:
         within &= F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high"))
     limits = adaptive_limits(measures, spreads, min_docs)
     return measures.join(limits, ["_lang", "_source"], "left").select(
-        "doc_id", "lang", "source", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept")
+        "doc_id", "lang", "source", *carry, *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept")
     )

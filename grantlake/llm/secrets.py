@@ -34,26 +34,47 @@ KINDS = ["assign", "access", "hex", "random"]
 SPAN = "struct<start:long,kind:int,end:long,value:string>"
 
 
+def _before(values: Column, combine, first: Column, at_once: int = 256) -> Column:
+    """For each of ``values``, the result of ``combine`` over all values before it.
+
+    Extending an array copies it, so results are gathered in parts of ``at_once`` values,
+    each started from the parts before it. That keeps long arrays quick.
+    """
+    none = F.array().cast("array<long>")
+
+    def gather(part: Column, start: Column) -> Column:
+        step = lambda done, v: F.struct(combine(done["at"], v).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all"))
+        return F.aggregate(part, F.struct(start.alias("at"), none.alias("all")), step)
+
+    parts = F.when(F.size(values) > 0, F.transform(F.sequence(F.lit(1), F.size(values), F.lit(at_once)), lambda i: F.slice(values, i, at_once))).otherwise(F.array().cast("array<array<long>>"))
+
+    def finish(parts: Column) -> Column:
+        starts = gather(F.transform(parts, lambda part: F.aggregate(part, first, combine)), first)["all"]
+        return F.flatten(F.zip_with(parts, starts, lambda part, start: gather(part, start)["all"]))
+
+    return F.transform(F.array(parts), finish)[0]
+
+
 def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
     """Places of all matches whose ``group`` has at least ``least`` characters.
 
     The text between the matches gives their places in characters.
     """
-    parts = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap)).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-    )
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap).cast("long"))
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = hits if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    parts = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value"))
+
+    def place(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: p["gap"] + F.coalesce(F.length(p["hit"]), F.lit(0)))
+        return F.zip_with(parts, _before(lengths, lambda a, b: a + b, F.lit(0).cast("long")), span)
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    def span(part: Column, at: Column) -> Column:
+        start = at + part["gap"]
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (start + F.length(part["hit"])).alias("end"), part["value"].alias("value"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["spans"]).otherwise(none)
+    found = F.filter(F.transform(F.array(parts), place)[0], lambda s: s["value"].isNotNull() & (F.length(s["value"]) >= least))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def known_secrets(text: Column) -> Column:
@@ -111,11 +132,15 @@ def transition_ratios(labelled: DataFrame, smoothing: float = 5.0) -> list[float
 
 def random_strings(text: Column, ratios: list[float], threshold: float = 12.0) -> Column:
     """Spans of strings that the model of random strings explains better."""
-    table = F.lit(ratios)
+    # One text is a smaller plan than thousands of numbers; Spark turns it into an array once.
+    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
 
     def score(value: Column) -> Column:
-        pair = lambda i: 128 * F.ascii(F.substring(value, i, F.lit(1))) + F.ascii(F.substring(value, i + 1, F.lit(1)))
-        return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, i: total + F.get(table, pair(i)))
+        def add_up(codes: Column) -> Column:
+            n = F.size(codes) - 1
+            return F.aggregate(F.zip_with(F.slice(codes, 1, n), F.slice(codes, 2, n), lambda a, b: F.get(table, 128 * a + b)), F.lit(0.0), lambda total, r: total + r)
+
+        return F.transform(F.array(F.transform(F.split(value, ""), lambda c: F.ascii(c))), add_up)[0]
 
     return F.filter(_spans(F.coalesce(text, F.lit("")), CANDIDATE, "random"), lambda span: score(span["value"]) > threshold)
 
@@ -128,8 +153,24 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None, threshold: float =
     found = docs.withColumn("known", known_secrets(F.col("text")))
     if ratios is None:
         return found.withColumn("secrets", F.col("known"))
-    apart = lambda span: ~F.exists("known", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-    return found.withColumn("secrets", F.array_sort(F.concat("known", F.filter(random_strings(F.col("text"), ratios, threshold), apart))))
+    both = found.withColumn("secrets", F.array_sort(F.concat("known", random_strings(F.col("text"), ratios, threshold))))
+    return both.withColumn("secrets", F.when(F.size("secrets") > F.size("known"), F.transform(F.array("secrets"), _without_overlaps)[0]).otherwise(F.col("known")))
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """``spans``, in order of place, without random strings that overlap a known secret."""
+    known, far = lambda s: s["kind"] < KINDS.index("random"), F.lit(-(1 << 62))
+    ends = F.transform(spans, lambda s: F.when(known(s), s["end"]).otherwise(0))
+    starts = F.transform(F.reverse(spans), lambda s: F.when(known(s), -s["start"]).otherwise(far))
+    reached = _before(ends, _larger, F.lit(0).cast("long"))
+    following = F.reverse(_before(starts, _larger, far))
+    judged = F.zip_with(spans, F.zip_with(reached, following, lambda r, f: F.struct(r.alias("reached"), (-f).alias("next"))), lambda s, n: F.struct(s.alias("span"), n.alias("near")))
+    kept = F.filter(judged, lambda x: known(x["span"]) | ((x["near"]["reached"] <= x["span"]["start"]) & (x["near"]["next"] >= x["span"]["end"])))
+    return F.transform(kept, lambda x: x["span"])
 
 
 def span_list(spans: Column) -> Column:
@@ -146,11 +187,11 @@ def train_and_find(docs: DataFrame, max_rows: int = 20_000, threshold: float = 1
 def mask_secrets(text: Column, secrets: Column, mask: str = "<secret>") -> Column:
     """``text`` with every secret replaced by ``mask``; overlapping ones share one mask."""
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        part = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(F.concat(between, F.lit(mask))))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), part.alias("parts"))
+    def write(chars: Column) -> Column:
+        ends = F.transform(secrets, lambda s: s["end"])
+        reached = _before(ends, _larger, F.lit(0).cast("long"))
+        cut = lambda low, high: F.array_join(F.slice(chars, (low + 1).cast("int"), (high - low).cast("int")), "")
+        parts = F.zip_with(secrets, reached, lambda s, at: F.when(s["start"] >= at, F.concat(cut(at, s["start"]), F.lit(mask))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), cut(F.array_max(ends), F.size(chars)))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, step, finish)).otherwise(text)
+    return F.when(F.size(secrets) > 0, F.transform(F.array(F.split(text, "")), write)[0]).otherwise(text)
