@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.llm.shingles import mix
-from grantlake.llm.tables import join_to_texts, settle, with_row_keys
+from grantlake.llm.tables import settle, with_row_keys
 
 ANCHOR = 50
 _FACTOR = 0x9E3779B97F4A7C15
@@ -209,7 +209,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_contexts: int = 400
             types = [pa.int64()] * 6 + [pa.binary()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "around", "n", "doc_id", "low", "inner", "bytes"])
 
-    wanted_texts = join_to_texts(texts, per_doc, "doc_id", F.size("wanted") * 40)
+    # Both tables grow with the corpus, so texts and what is wanted of them meet in a shuffle at every size.
+    wanted_texts = texts.join(per_doc.hint("merge"), "doc_id")
     cuts = wanted_texts.mapInArrow(cut, "anchor long, around long, n long, doc_id long, low long, inner long, bytes binary")
     groups = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("size"))
     many = settle(groups.where(F.col("size") > block_contexts).select("anchor", F.ceil(2 * F.col("size") / block_contexts).cast("int").alias("blocks")), "common-anchors")
@@ -227,14 +228,17 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_contexts: int = 400
     def index(table: pa.Table) -> pa.Table:
         anchor, around, doc, low, inner, n = (table[c].to_numpy() for c in ("anchor", "around", "doc_id", "low", "inner", "n"))
         contexts, sizes = table["bytes"].to_pylist(), pc.binary_length(table["bytes"]).to_numpy().astype(np.int64)
-        # A repeated string reaches at least half of its other bytes to one side of the anchor.
-        # Surroundings that share neither side are a run of their own: if they repeat, they match in full.
-        half = (side + 1) // 2
-        left = [c[i - half : i + ANCHOR] if i >= half else None for c, i in zip(contexts, inner)]
-        right = [c[i : i + ANCHOR + half] if len(c) >= i + ANCHOR + half else None for c, i in zip(contexts, inner)]
-        n_left, n_right = Counter(left), Counter(right)
-        n_left[None] = n_right[None] = 0
-        alone = np.array([n_left[a] < 2 and n_right[b] < 2 for a, b in zip(left, right)])
+        # A repeated string reaches up to ``side`` bytes to the left of its anchor and covers the
+        # rest on the right. One of a few shorter strings at set places lies within it in any case.
+        # Surroundings that share none of these are a run of their own: if they repeat, they match in full.
+        step = max(1, side // 6)
+        sizes_left, core = [*range(0, side - step, step), side - step], ANCHOR + side - step
+        alone = np.ones(len(contexts), bool)
+        for left in sizes_left:
+            cores = [c[i - left : i - left + core] if left <= i <= len(c) - core + left else None for c, i in zip(contexts, inner)]
+            times = Counter(cores)
+            times[None] = 0
+            alone &= np.fromiter((times[c] < 2 for c in cores), bool, len(cores))
         full = np.flatnonzero(alone & (n > 1) & (sizes >= length))
         rest = np.flatnonzero(~alone)
         # Documents lie far apart on one line, so a place tells the document and the byte.
@@ -278,6 +282,6 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(merged, kind), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = join_to_texts(keyed, spans, "row_key", F.size("spans") * 16 + 40, "left")
+    joined = keyed.join(spans.hint("merge"), "row_key", "left")
     return joined.mapInArrow(drop, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
