@@ -11,7 +11,6 @@ id that are alike, all or none stay; each document without an id counts by itsel
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +21,25 @@ from grantlake.llm.tables import read_documents, settle, with_row_keys
 SEQUENCE_TOKENS = 2048
 
 
-def _keep(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
-    """The rows of ``docs`` that ``choose`` returns the ids of; rows without an id have a key instead."""
-    keyed = with_row_keys(docs)
-    chosen = settle(choose(keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")), label)
-    return keyed.join(chosen.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_semi").select(*docs.columns)
-
-
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules of its language and source reject."""
-    return _keep(docs, lambda d: quality.judge(d).where("kept"), "good-documents")
+    """Drop what the rules of its language and source reject.
+
+    Each row travels with its counts, so the texts are never shuffled.
+    """
+    rows = docs.select("doc_id", "lang", "source", "text", F.struct(*docs.columns).alias("row"))
+    return quality.judge(rows, carry=("row",)).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its 5-word shingles."""
-    return _keep(docs, lambda d: set_join.similar_documents(d, words=5, percent=80).where("doc_id = component_id"), "first-documents")
+    """Keep one document of each group that shares 80 percent of its 5-word shingles.
+
+    Rows without an id have a key instead. Only the keys of kept rows come back, and
+    meet the texts in a merge join: their table grows with the corpus, so it is never broadcast.
+    """
+    keyed = with_row_keys(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"))
+    alike = set_join.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+    first = settle(alike.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct(), "first-documents")
+    return keyed.select("row", "row_key").join(first.hint("merge"), "row_key", "left_semi").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +51,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, for a more even mix; no document goes."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
+    return mixing.mix_sources(rows).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
