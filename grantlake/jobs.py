@@ -21,6 +21,7 @@ from grantlake.plans import dashboard as D
 from grantlake.plans import exports as X
 from grantlake.plans import queries as Q
 from grantlake.plans import report as R
+from grantlake.plans import trends as T
 from grantlake.plans.tables import CleanTables
 from grantlake.sources import columns as C
 from grantlake.sources.raw import RawTables, read_parquet_table
@@ -429,3 +430,31 @@ def build_relationships_exploded(spark: SparkSession, folder: str) -> DataFrame:
     """Older-layout relationships from the application id lists."""
     apps = read_parquet_table(spark, folder, "applications")
     return B.build_relationships_exploded(apps, read_parquet_table(spark, folder, "patent_records"))
+
+
+# --- trends -----------------------------------------------------------------
+
+
+def inventor_company_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How many inventors left one company for another, per pair of companies."""
+    return T.inventor_company_moves(_clean(spark, folder))
+
+
+def term_trends_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Patents of each grant year that use a word, and their share of the year."""
+    return T.term_trends_per_year(_clean(spark, folder))
+
+
+def grant_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from application to grant per grant year and patent type."""
+    return T.grant_lag_by_year(read_parquet_table(spark, folder, "patent_records"), read_parquet_table(spark, folder, "applications"))
+
+
+def country_coinvention_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Patents per grant year with inventors from both countries of a pair."""
+    return T.country_coinvention_per_year(_clean(spark, folder))
+
+
+def company_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest company ids of the ids of older disambiguation releases."""
+    return T.company_id_crosswalk(read_parquet_table(spark, folder, "assignee_links"))

@@ -17,9 +17,11 @@ Steps:
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators.builders import build_patents
@@ -29,7 +31,7 @@ from grantlake.sources.published import latest_run, new_run
 from grantlake.sources import columns as C
 from grantlake.sources.raw import RawTables, resolve_abstracts, resolve_patents
 from grantlake.sources.sinks import export_csv, write_by_year
-from grantlake.sources.storage import temporary_work_dir
+from grantlake.sources.storage import exists, read_text_file, temporary_work_dir, write_text_file
 from grantlake.sources.tsv import broken_lines, scan_first_available, scan_tsv_tolerant
 
 # Bulk file names of the current layout.
@@ -46,6 +48,12 @@ PATENTS_SCHEMA = "patent_id string, title string, filing_date date, year int, ab
 CSV_EXPORTS = {"patents": "clean_patents.csv", "inventors": "clean_inventors.csv", "companies": "clean_companies.csv"}
 
 
+# Link tables hold patent ids, so they change with the patents.
+LINK_TABLES = ("patent_inventor", "patent_assignee")
+# In a run that holds only what changed: the run that has the rest, and the years rewritten.
+BASE_FILE = "_BASE"
+
+
 class DuplicatePatentError(ValueError):
     """The clean patent table would hold a patent id more than once."""
 
@@ -142,10 +150,37 @@ def table_counts(t: CleanTables) -> DataFrame:
     return out
 
 
+def _in_years(years: list[int | None]) -> Column:
+    """True for rows of the given grant years; None stands for undated patents."""
+    return F.when(F.col("year").isNull(), F.lit(None in years)).otherwise(F.col("year").isin([y for y in years if y is not None]))
+
+
 def _read_run(spark: SparkSession, run: str) -> CleanTables:
-    patents = spark.read.schema(PATENTS_SCHEMA).parquet(f"{run}/patents")
-    others = {n: spark.read.parquet(f"{run}/{n}") for n in CLEAN_TABLE_NAMES if n != "patents"}
-    return CleanTables(patents=patents.select("patent_id", "title", "filing_date", "year", "abstract"), **others)
+    patents = spark.read.schema(PATENTS_SCHEMA).parquet(f"{run}/patents").select("patent_id", "title", "filing_date", "year", "abstract")
+    if not exists(spark, f"{run}/{BASE_FILE}"):
+        return CleanTables(patents=patents, **{n: spark.read.parquet(f"{run}/{n}") for n in CLEAN_TABLE_NAMES if n != "patents"})
+    base = json.loads(read_text_file(spark, f"{run}/{BASE_FILE}"))
+    older = _read_run(spark, f"{run.rsplit('/', 1)[0]}/{base['run']}")
+    links = {n: spark.read.parquet(f"{run}/{n}") for n in LINK_TABLES}
+    return CleanTables(patents=patents.unionAll(older.patents.where(~_in_years(base["years"]))), inventors=older.inventors, companies=older.companies, **links)
+
+
+def write_rebased_run(spark: SparkSession, out_dir: str, years: list[int | None], change: Callable[[DataFrame], DataFrame]) -> CleanTables:
+    """Publish ``change`` of the patents of ``years`` and of the link tables as a new run.
+
+    The run names the newest one before it as its base; readers take all other years and
+    tables from there, so the base has to stay. The patents' CSV export is written in full.
+    """
+    base = latest_run(spark, out_dir)
+    before = _read_run(spark, base)
+    with new_run(spark, out_dir) as run:
+        write_by_year(change(before.patents.where(_in_years(years))), f"{run}/patents")
+        for name in LINK_TABLES:
+            change(getattr(before, name)).write.parquet(f"{run}/{name}")
+        write_text_file(spark, f"{run}/{BASE_FILE}", json.dumps({"run": base.rsplit("/", 1)[1], "years": years}))
+        after = _read_run(spark, run)
+        export_csv(after.patents, f"{run}/{CSV_EXPORTS['patents']}")
+    return after
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> CleanTables:

@@ -7,9 +7,9 @@ statement for query ``name`` is the constant ``NAME_SQL``.
 from __future__ import annotations
 
 from grantlake.operators import builders_sql
-from grantlake.plans import queries_sql
+from grantlake.plans import queries_sql, trends
 
-_MODULES = (builders_sql, queries_sql)
+_MODULES = (builders_sql, queries_sql, trends)
 
 
 def reference_sql() -> dict[str, str]:
