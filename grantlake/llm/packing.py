@@ -2,12 +2,13 @@
 
 How many sequences are needed depends only on how many pieces there are of each
 length, and a length is one of ``capacity`` values. So the packing problem is
-solved on that small table, whatever the corpus size, by bin completion: take
-the largest length left, search the undominated ways to fill the rest of its
-sequence, and keep the one that wastes least. The plain best-fit filling is the
-first incumbent; a branch is cut when the lengths still available cannot beat
-the incumbent's waste. A filling is then repeated while its lengths last. Every
-piece finds its place from its rank among the pieces of its length.
+solved on that small table, whatever the corpus size, by bin completion. The first
+plan fills one sequence after another around the largest length left, wasting as
+little as possible, and repeats a filling while its lengths last. Then branch and
+bound tries to save sequences: the ones with most waste, and a few others, are packed
+again into one fewer, over all undominated fillings around each largest length. A
+branch ends where its waste exceeds what the fewer sequences can spare. Every piece
+finds its place from its rank among the pieces of its length.
 
 Defined cases: a NULL or empty text is the end id alone; repeated rows are packed
 like others; an empty table gives no rows.
@@ -15,6 +16,7 @@ like others; an empty table gives no rows.
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -49,76 +51,138 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def _best_fit(counts: Counter, room: int) -> list[int]:
-    """Fill ``room`` by taking the largest length that still fits, again and again."""
-    chosen: list[int] = []
-    for length in sorted(counts, reverse=True):
-        take = min(counts[length], room // length)
-        chosen += [length] * take
-        room -= length * take
-    return chosen
-
-
-def _complete(counts: Counter, room: int, max_nodes: int) -> list[int]:
-    """The filling of ``room`` found to waste least; of equal ones, that with the largest lengths."""
-    best = _best_fit(counts, room)
-    waste = room - sum(best)
-    if not waste:
-        return best
-    lengths = sorted((n for n in counts if n <= room), reverse=True)
+def _fill(counts: Counter, room: int) -> list[int]:
+    """The filling of ``room`` that wastes least; of equal ones, that with the largest lengths."""
+    lengths = sorted((n for n in counts if counts[n] and n <= room), reverse=True)
     # reach[i]: bit s is set if lengths[i:] can add up to s, each used as often as there are pieces.
     full = (1 << (room + 1)) - 1
     reach = [1] * (len(lengths) + 1)
     for i in range(len(lengths) - 1, -1, -1):
-        sums, step, copies = reach[i + 1], lengths[i], min(counts[lengths[i]], room // lengths[i])
-        take = 1
+        sums, copies, take = reach[i + 1], min(counts[lengths[i]], room // lengths[i]), 1
         while copies:
             take = min(take, copies)
-            sums |= (sums << (take * step)) & full
+            sums |= (sums << (take * lengths[i])) & full
             copies -= take
             take *= 2
         reach[i] = sums
-    nodes = 0
-    stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
-    while stack and waste and nodes < max_nodes:
-        i, left, chosen = stack.pop()
-        nodes += 1
-        if left < waste:
-            best, waste = list(chosen), left
-        if i == len(lengths) or left - ((reach[i] & ((1 << (left + 1)) - 1)).bit_length() - 1) >= waste:
-            continue  # nothing below this branch wastes less than the incumbent
-        step = lengths[i]
-        for take in range(min(counts[step], left // step) + 1):  # the largest number is tried first
-            stack.append((i + 1, left - take * step, chosen + (step,) * take))
-    return best
-
-
-def plan_sequences(counts: dict[int, int], capacity: int, max_nodes: int = 20_000) -> list[tuple[list[int], int]]:
-    """Fillings, largest length first, and how many sequences use each.
-
-    ``max_nodes`` bounds the search for one filling (bin packing is NP-hard);
-    past it the best filling so far stands. The plan is never longer than plain
-    best fit: the shorter of the two is returned.
+    left, chosen = reach[0].bit_length() - 1, []
+    for i, length in enumerate(lengths):
+        take = min(counts[length], left // length)
+        while not reach[i + 1] >> (left - take * length) & 1:
+            take -= 1
+        chosen += [length] * take
+        left -= take * length
+    return chosen
+
+
+def _fill_all(counts: Counter, capacity: int) -> Counter:
+    """Fill sequence after sequence around the largest length left; how often each filling is used."""
+    left, plan = +counts, Counter()
+    while left:
+        first = max(left)
+        filling = (first, *_fill(left - Counter([first]), capacity - first))
+        used = Counter(filling)
+        times = min(left[k] // n for k, n in used.items())
+        left -= Counter({k: n * times for k, n in used.items()})
+        plan[filling] += times
+    return plan
+
+
+class _Search:
+    """Branch and bound for packing a few sequences' lengths into ``bins`` sequences.
+
+    Each level branches over the undominated fillings around the largest length left:
+    those with no room for a length that was left out. Their waste is bounded by what
+    ``bins`` sequences can spare in all. ``steps`` bounds the search.
     """
 
-    def plan(search: bool) -> list[tuple[list[int], int]]:
-        left, fillings = Counter({k: v for k, v in counts.items() if v}), []
-        while left:
-            first = max(left)
-            left[first] -= 1
-            rest = Counter({k: v for k, v in left.items() if v and k <= capacity - first})
-            filling = [first, *(_complete(rest, capacity - first, max_nodes) if search else _best_fit(rest, capacity - first))]
-            left[first] += 1
-            used = Counter(filling)
-            times = min(left[k] // n for k, n in used.items())
-            for k, n in used.items():
-                left[k] -= n * times
-                if not left[k]:
-                    del left[k]
-            fillings.append((filling, times))
-        return fillings
-
-    return min(plan(True), plan(False), key=lambda p: sum(times for _, times in p))
+    def __init__(self, capacity: int, steps: int):
+        self._capacity, self._steps = capacity, steps
+
+    def pack(self, lengths: list[int], bins: int) -> list[tuple[int, ...]] | None:
+        spare = bins * self._capacity - sum(lengths)
+        return self._pack(sorted(lengths, reverse=True), spare) if spare >= 0 else None
+
+    def _pack(self, lengths: list[int], spare: int) -> list[tuple[int, ...]] | None:
+        if not lengths:
+            return []
+        rest = lengths[1:]
+        for waste, chosen in sorted(self._fillings(rest, self._capacity - lengths[0], spare), key=lambda f: f[0]):
+            if self._steps <= 0:
+                return None
+            places = set(chosen)
+            others = self._pack([n for i, n in enumerate(rest) if i not in places], spare - waste)
+            if others is not None:
+                return [(lengths[0], *(rest[i] for i in chosen)), *others]
+        return None
+
+    def _fillings(self, rest: list[int], room: int, spare: int) -> list[tuple[int, tuple[int, ...]]]:
+        """Waste and places in ``rest`` of fillings, those with the largest lengths first."""
+        found = []
+        # Place reached, room left, places chosen, and the smallest length left out although it fitted.
+        stack = [(0, room, (), self._capacity + 1)]
+        while stack and self._steps > 0:
+            i, room, chosen, left_out = stack.pop()
+            self._steps -= 1
+            while i < len(rest) and rest[i] > room:
+                i += 1
+            if i < len(rest):
+                other = next((j for j in range(i, len(rest)) if rest[j] != rest[i]), len(rest))
+                stack.append((other, room, chosen, min(left_out, rest[i])))
+                stack.append((i + 1, room - rest[i], (*chosen, i), left_out))
+            elif room <= spare and room < left_out:
+                found.append((room, chosen))
+        return found
+
+
+def _save_sequences(plan: Counter, capacity: int, tries: int, steps: int) -> Counter:
+    """Repack the sequences with most waste, along with a few others, into one fewer.
+
+    Where that fails they are filled anew, and what gathers the waste in fewer sequences
+    is kept. This ends at the least number possible, or after ``tries`` without a saving.
+    """
+    total = sum(sum(filling) * times for filling, times in plan.items())
+    rng, failed = random.Random(0), 0
+    while plan.total() > -(-total // capacity) and failed < tries:
+        picked, waste = Counter(), 0
+        for filling in sorted(plan, key=sum):
+            while picked[filling] < plan[filling] and waste <= capacity:
+                picked[filling] += 1
+                waste += capacity - sum(filling)
+        others = sorted(plan - picked)
+        picked += Counter(rng.sample(others, min(len(others), rng.randint(2, 6))))
+        lengths = [n for filling in picked.elements() for n in filling]
+        packed = _Search(capacity, steps).pack(lengths, picked.total() - 1)
+        failed = failed + 1 if packed is None else 0
+        if packed is None:
+            rng.shuffle(lengths)
+            kept = lengths[: len(lengths) // 4]  # a random start leads to other fillings
+            packed = list(_fill_all(Counter(lengths), capacity).elements()) if failed % 2 else _mixed_fill(Counter(lengths), kept, capacity)
+        uneven = lambda fillings: (-len(fillings), sum((capacity - sum(f)) ** 2 for f in fillings))
+        if uneven(packed) >= uneven(list(picked.elements())):
+            plan = plan - picked + Counter(packed)
+    return plan
+
+
+def _mixed_fill(left: Counter, firsts: list[int], capacity: int) -> list[tuple[int, ...]]:
+    """Fill sequences around ``firsts`` in the given order, then around the largest length left."""
+    packed = []
+    for first in firsts:
+        if left[first]:
+            left = left - Counter([first])
+            packed.append((first, *_fill(left, capacity - first)))
+            left = left - Counter(packed[-1][1:])
+    return packed + list(_fill_all(left, capacity).elements())
+
+
+def plan_sequences(counts: dict[int, int], capacity: int, tries: int = 300, steps: int = 3000) -> list[tuple[list[int], int]]:
+    """Fillings, and how many sequences use each.
+
+    Bin packing is NP-hard, so the search for savings is bounded: it stops after ``tries``
+    attempts in a row that save no sequence, each of at most ``steps`` steps.
+    """
+    plan = _save_sequences(_fill_all(Counter(counts), capacity), capacity, tries, steps)
+    return [(list(filling), times) for filling, times in sorted(plan.items(), reverse=True)]
 
 
 def pack(pieces: DataFrame, capacity: int, groups: int | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 import os
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -106,3 +108,33 @@ def test_trie_counts_equal_a_plain_search(spark):
         expected = [plain_token_count("▁" + w, scores) for w in words]
         assert (rows[i]["n_words"], rows[i]["n_tokens"]) == (len(words), sum(expected))
         assert [small.count(w) for w in words] == expected
+
+
+def fewest_sequences(lengths, capacity):
+    """The true minimum: for every subset, the fewest sequences and the least room used in the last."""
+    best = [(0, capacity)] * (1 << len(lengths))
+    for subset in range(1, 1 << len(lengths)):
+        options = []
+        for i, length in enumerate(lengths):
+            if subset >> i & 1:
+                n, used = best[subset ^ (1 << i)]
+                options.append((n, used + length) if used + length <= capacity else (n + 1, length))
+        best[subset] = min(options)
+    return best[-1][0]
+
+
+def test_small_plans_need_the_fewest_sequences():
+    rng = random.Random(2)
+    for _ in range(60):
+        low = rng.choice([1, 20, 30])
+        lengths = [rng.randint(low, rng.choice([50, 70, 100])) for _ in range(rng.randint(1, 11))]
+        plan = plan_sequences(Counter(lengths), 100)
+        assert sum((Counter(filling * times) for filling, times in plan), Counter()) == Counter(lengths)
+        assert sum(times for _, times in plan) == fewest_sequences(lengths, 100) and all(sum(f) <= 100 for f, _ in plan)
+
+
+@pytest.mark.parametrize("seed, most", [(3, 73), (5, 71), (7, 71)])
+def test_lengths_that_hardly_fit_together(seed, most):
+    rng = random.Random(seed)
+    plan = plan_sequences(Counter(rng.randint(500, 900) for _ in range(200)), 2048)
+    assert sum(times for _, times in plan) <= most
