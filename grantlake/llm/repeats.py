@@ -3,7 +3,8 @@
 Every string of ``length`` bytes holds an anchor: its 50-byte piece with the least
 hash. Copies of the string hold the same anchor at the same place, so copies meet
 when anchors are grouped by content, and only the surroundings of repeated anchors
-are looked at again. Equal surroundings are stored once with their number.
+are looked at again: the strings whose anchor it is. Equal surroundings are stored once
+with their number.
 
 The surroundings of a group of anchors form the text of a run-length index. Its
 suffixes are sorted, the Burrows-Wheeler transform is cut into runs, and the match
@@ -62,9 +63,9 @@ class _Hasher:
         return mix((self._sums[end] - self._sums[start]) * self._down[start] + (end - start).astype(np.uint64))
 
 
-def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Places of the first least hash in every run of ``window`` hashes."""
-    found = []
+def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the first least hash in every run of ``window`` hashes, and the first and last run of each."""
+    found = [np.zeros(0, np.int64)]
     for at in range(0, max(0, len(hashes) - window + 1), _STRETCH - window + 1):
         part = hashes[at : at + _STRETCH]
         least = (part & ~np.uint64(0xFFFF)) | np.arange(len(part), dtype=np.uint64)
@@ -73,8 +74,10 @@ def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
             step = min(width, window - width)
             least = np.minimum(least[: len(least) - step], least[step:])
             width += step
-        found.append(np.unique(least & np.uint64(0xFFFF)).astype(np.int64) + at)
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        found.append((least & np.uint64(0xFFFF)).astype(np.int64) + at)
+    places = np.concatenate(found)  # from run to run, the place stays or moves to the right
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    return places[first], first, np.append(first[1:], len(places))[: len(first)] - 1
 
 
 def match_lengths(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,29 +176,30 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_contexts: int = 400
                     continue
                 hasher, places = _Hasher(data), np.arange(len(data) - ANCHOR + 1)
                 hashes = hasher(places, places + ANCHOR)
-                at = anchors(hashes, side + 1)
-                around = hasher(np.maximum(at - side, 0), np.minimum(at + length, len(data)))
-                # The anchor's distance from the start tells apart surroundings that a text's end cuts short.
-                around ^= mix(np.minimum(at, side).astype(np.uint64))
+                at, low, high = anchors(hashes, side + 1)
+                high += length
+                # Surroundings are equal if the anchor also lies at the same place in them.
+                around = hasher(low, high) ^ mix((at - low).astype(np.uint64))
                 anchor = hashes[at]
                 order = np.lexsort((at, around, anchor))
-                at, anchor, around = at[order], anchor[order], around[order]
+                at, anchor, around, before, after = at[order], anchor[order], around[order], (at - low)[order], (high - at)[order]
                 # A text that repeats itself has one row with many places.
                 new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])]))
                 counts.append(np.diff(np.append(new, len(at))))
-                rows.append([np.full(len(new), doc_id), anchor[new].view(np.int64), around[new].view(np.int64), at])
-            doc_ids, anchor, around, at = [np.concatenate(c) for c in zip(*rows)] or [np.zeros(0, np.int64)] * 4
+                rows.append([np.full(len(new), doc_id), anchor[new].view(np.int64), around[new].view(np.int64), before[new], after[new], at])
+            doc_ids, anchor, around, before, after, at = [np.concatenate(c) for c in zip(*rows)] or [np.zeros(0, np.int64)] * 6
             ends = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
             places = pa.ListArray.from_arrays(pa.array(ends), pa.array(at))
-            yield pa.record_batch([pa.array(doc_ids), pa.array(anchor), pa.array(around), places], names=["doc_id", "anchor", "around", "places"])
+            columns = [pa.array(doc_ids), pa.array(anchor), pa.array(around), pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32)), places]
+            yield pa.record_batch(columns, names=["doc_id", "anchor", "around", "before", "after", "places"])
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = settle(texts.mapInArrow(find, "doc_id long, anchor long, around long, places array<long>"), "anchors")
+    found = settle(texts.mapInArrow(find, "doc_id long, anchor long, around long, before int, after int, places array<long>"), "anchors")
     repeated = found.groupBy("anchor").agg(F.sum(F.size("places")).alias("n")).where("n > 1").select("anchor")
     found = settle(found.join(repeated, "anchor"), "repeated-anchors")
-    contexts = settle(found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", F.col("places")[0].alias("at"))).alias("first"), F.sum(F.size("places")).alias("n")), "contexts")
+    contexts = settle(found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", F.col("places")[0].alias("at"), "before", "after")).alias("first"), F.sum(F.size("places")).alias("n")), "contexts")
 
-    per_doc = settle(contexts.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "anchor", "around", "n")).alias("wanted")), "wanted-contexts")
+    per_doc = settle(contexts.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "first.before", "first.after", "anchor", "around", "n")).alias("wanted")), "wanted-contexts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,8 +207,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, block_contexts: int = 400
             for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted")):
                 data = _bytes(text)
                 for w in wanted.as_py():
-                    low = max(0, w["at"] - side)
-                    rows.append((w["anchor"], w["around"], w["n"], doc_id, low, w["at"] - low, data[low : w["at"] + length]))
+                    low = w["at"] - w["before"]
+                    rows.append((w["anchor"], w["around"], w["n"], doc_id, low, w["before"], data[low : w["at"] + w["after"]]))
             columns = list(zip(*rows)) or [()] * 7
             types = [pa.int64()] * 6 + [pa.binary()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "around", "n", "doc_id", "low", "inner", "bytes"])
