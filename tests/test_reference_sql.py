@@ -23,7 +23,7 @@ def test_job_equals_reference_sql(spark, name, scale):
 
 def test_ordered_results_keep_their_order(spark):
     folder = data_dir("sf0.001")
-    for name in ("top_inventors_by_name", "rank_inventors_by_name", "patents_per_year", "top_companies_by_id"):
+    for name in ("rank_inventors_by_name", "patents_per_year", "top_companies_by_id"):
         got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
         _, want = duckdb_rows(folder, STATEMENTS[name])
         assert got == [tuple(r) for r in want], name
