@@ -18,13 +18,14 @@ from grantlake.operators.components import spelling_components
 from grantlake.operators.sentinels import NO_ABSTRACT
 from grantlake.plans import audits as A
 from grantlake.plans import dashboard as D
+from grantlake.plans import documents, file_profile, network, owners
 from grantlake.plans import exports as X
 from grantlake.plans import queries as Q
 from grantlake.plans import report as R
 from grantlake.plans import trends as T
 from grantlake.plans.tables import CleanTables
 from grantlake.sources import columns as C
-from grantlake.sources.raw import RawTables, read_parquet_table
+from grantlake.sources.raw import RAW_TABLE_NAMES, RawTables, read_parquet_table
 from grantlake.sources.sinks import export_json, read_report_json, read_table, write_table
 from grantlake.sources.storage import new_work_dir
 
@@ -458,3 +459,43 @@ def country_coinvention_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def company_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Newest company ids of the ids of older disambiguation releases."""
     return T.company_id_crosswalk(read_parquet_table(spark, folder, "assignee_links"))
+
+
+# --- look-up, owners and people ----------------------------------------------
+
+
+def patent_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per patent with all its inventors and owners, from tables stored by patent."""
+    path = new_work_dir(spark, "by_patent")
+    documents.store_by_patent(_clean(spark, folder), path)
+    return documents.patent_documents(spark, path)
+
+
+def profile_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
+    """How full, varied and lopsided each column of each raw table is."""
+    return file_profile.profile_columns({name: read_parquet_table(spark, folder, name) for name in RAW_TABLE_NAMES})
+
+
+def recover_missing_company_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Company ids for owner slots without one; also writes the owner links with these ids."""
+    r = _raw(spark, folder)
+    path = new_work_dir(spark, "recovered")
+    write_table(owners.recover_missing_company_ids(read_parquet_table(spark, folder, "assignee_links"), read_parquet_table(spark, folder, "assignee_names")), f"{path}/company_ids")
+    found = read_table(spark, f"{path}/company_ids")
+    write_table(owners.links_with_recovered_ids(r.assignee_links, r.patents, found), f"{path}/patent_assignee")
+    return found
+
+
+def company_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Patents per year, leading inventors, inventor countries and partners of every company."""
+    return owners.company_profiles(_clean(spark, folder), canonical_company_names(spark, folder))
+
+
+def inventor_network_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventors' standing in the network of everyone who invented together."""
+    return network.inventor_network_rank(_clean(spark, folder))
+
+
+def merge_split_inventors(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind every inventor id, found by name and common coinventors."""
+    return network.merge_split_inventors(_clean(spark, folder))

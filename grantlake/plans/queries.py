@@ -68,15 +68,15 @@ def patent_details_left(t: CleanTables, limit: int = 100) -> DataFrame:
 def patent_details_inner(t: CleanTables, limit: int = 100) -> DataFrame:
     """Sample of patents joined through the relationship view to named inventors and companies.
 
-    A patent contributes rows only when it has an inventor link to a known
-    inventor and an assignee link to a known company.  Those patents are found
-    with semi-joins, the first ``limit`` of them by (patent_id, title) are
-    taken, and only they are expanded into the full inventor x company rows.
+    A patent contributes rows only when it has a known inventor and a known
+    owner.  Every known id of a link has its entry in the inventor or company
+    table, so these patents are found from the links alone; the first ``limit``
+    of them by (patent_id, title) are taken, and only they are joined to names.
     """
     inv = t.inventors.select(F.col("inventor_id").alias("rel_id"), F.col("name").alias("inventor_name"))
     comp = t.companies.select("company_id", F.col("name").alias("company_name"))
-    pi = t.patent_inventor.join(inv.select("rel_id"), "rel_id", "left_semi")
-    pa = t.patent_assignee.join(comp.select("company_id"), "company_id", "left_semi")
+    pi = t.inventor_links.where(F.col("rel_id") != F.lit(UNKNOWN_ID))
+    pa = t.company_links.where(F.col("company_id") != F.lit(UNKNOWN_ID))
     qualifying = (
         t.dated_patents.select("patent_id", "title")
         .join(pi.select("patent_id"), "patent_id", "left_semi")

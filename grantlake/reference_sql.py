@@ -7,9 +7,9 @@ statement for query ``name`` is the constant ``NAME_SQL``.
 from __future__ import annotations
 
 from grantlake.operators import builders_sql
-from grantlake.plans import queries_sql, trends
+from grantlake.plans import documents, file_profile, owners, queries_sql, trends
 
-_MODULES = (builders_sql, queries_sql, trends)
+_MODULES = (builders_sql, queries_sql, trends, documents, file_profile, owners)
 
 
 def reference_sql() -> dict[str, str]:
