@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.tables import settle
 
-# White space may only be cut before a space that follows a word; other white space stays inside.
-_WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*|\s+")
+# White space may only be cut before a space that follows a word; other white space stays
+# with that word, at the end of a text too, so every part starts with a space.
+_WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*\Z)?|\s+")
 # White space on which regular-expression libraries disagree; such texts are one word.
 _UNUSUAL_SPACE = re.compile(r"[^\S \t\n\r]")
 

@@ -65,6 +65,13 @@ def test_alignment_equals_a_plain_comparison_of_whole_texts(spark, block_chars):
     assert [rows[i] for i in range(len(texts))] == plain_alignment(texts)
 
 
+def test_line_ends_after_the_last_word_belong_to_the_text(spark):
+    texts = ["one line\n", "two\r\n", "tab\t ", "gap \n\n", "a\n\n \nb\n \n", "\n"]
+    rows = {r["doc_id"]: tuple(r)[1:] for r in align_tokens(corpus(spark, texts), *FILES).collect()}
+    assert [rows[i] for i in range(len(texts))] == plain_alignment(texts)
+    assert all(row[0] for row in rows.values())
+
+
 def test_tokens_reach_the_end_of_their_group():
     rng = np.random.default_rng(3)
     for size in (1, 5, 400):
