@@ -31,7 +31,7 @@ from grantlake.plans.report import ordered_list
 from grantlake.sources.published import latest_run, new_run
 from grantlake.sources.raw import resolve_abstracts, resolve_patents
 from grantlake.sources.sinks import export_csv, export_json
-from grantlake.sources.storage import new_work_dir
+from grantlake.sources.storage import new_work_dir, stage, temporary_work_dir
 from grantlake.sources.tsv import scan_first_available
 
 LEGACY_TABLES = ("patents", "inventors", "companies", "patent_relationships")
@@ -43,34 +43,49 @@ APPLICATION_FILE = "g_application.tsv"
 CSV_EXPORTS = {"patents": "clean_patents.csv", "inventors": "clean_inventors.csv", "companies": "clean_companies.csv"}
 
 
-def build_legacy_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The four older-layout tables, lazily; missing required inputs fail before any write."""
+# Read row by row; all other files are joined.
+FLAT_INPUTS = ("inventors", "companies")
+
+
+def read_legacy_files(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """Scans of the older-layout files: both link files, or else the application file; a missing required one fails."""
 
     def scan(names: list[str], required: bool = True) -> DataFrame | None:
         return scan_first_available(spark, raw_dir, names, required=required)
 
-    patents_raw = resolve_patents(scan(["g_patent.tsv"]))
-    abstracts_raw = resolve_abstracts(scan(["g_patent_abstract.tsv"]))
-    inventors_flat = scan(INVENTOR_FILES)
-    companies_flat = scan(COMPANY_FILES)
+    files = {
+        "patents": resolve_patents(scan(["g_patent.tsv"])),
+        "abstracts": resolve_abstracts(scan(["g_patent_abstract.tsv"])),
+        "inventors": scan(INVENTOR_FILES),
+        "companies": scan(COMPANY_FILES),
+    }
     pi = scan([PATENT_INVENTOR_FILE], required=False)
     pa = scan([PATENT_ASSIGNEE_FILE], required=False)
     if pi is not None and pa is not None:
-        relationships = B.build_relationships_outer(pi, pa, patents_raw)
+        return files | {"patent_inventor": pi, "patent_assignee": pa}
+    return files | {"applications": scan([APPLICATION_FILE])}
+
+
+def build_legacy_tables(files: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four older-layout tables of :func:`read_legacy_files`, lazily; a missing column fails."""
+    if "applications" in files:
+        relationships = B.build_relationships_exploded(files["applications"], files["patents"])
     else:
-        relationships = B.build_relationships_exploded(scan([APPLICATION_FILE]), patents_raw)
+        relationships = B.build_relationships_outer(files["patent_inventor"], files["patent_assignee"], files["patents"])
     return {
-        "patents": B.build_patents_legacy(patents_raw, abstracts_raw),
-        "inventors": B.build_inventors_flat(inventors_flat),
-        "companies": B.build_companies_flat(companies_flat),
+        "patents": B.build_patents_legacy(files["patents"], files["abstracts"]),
+        "inventors": B.build_inventors_flat(files["inventors"]),
+        "companies": B.build_companies_flat(files["companies"]),
         "patent_relationships": relationships,
     }
 
 
 def legacy_ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Write the four older-layout tables and three CSV exports; returns row counts per table."""
-    tables = build_legacy_tables(spark, raw_dir)
-    with new_run(spark, out_dir) as run:
+    files = read_legacy_files(spark, raw_dir)
+    build_legacy_tables(files)  # a missing column fails here, before anything is written
+    with temporary_work_dir(spark, "legacy-ingest") as work, new_run(spark, out_dir) as run:
+        tables = build_legacy_tables({n: df if n in FLAT_INPUTS else stage(df, f"{work}/{n}") for n, df in files.items()})
         for name in LEGACY_TABLES:
             tables[name].write.parquet(f"{run}/{name}")
         for name, file_name in CSV_EXPORTS.items():
