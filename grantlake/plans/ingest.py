@@ -31,7 +31,7 @@ from grantlake.sources.published import latest_run, new_run
 from grantlake.sources import columns as C
 from grantlake.sources.raw import RawTables, resolve_abstracts, resolve_patents
 from grantlake.sources.sinks import export_csv, write_by_year
-from grantlake.sources.storage import exists, read_text_file, temporary_work_dir, write_text_file
+from grantlake.sources.storage import exists, read_text_file, stage, temporary_work_dir, write_text_file
 from grantlake.sources.tsv import broken_lines, scan_first_available, scan_tsv_tolerant
 
 # Bulk file names of the current layout.
@@ -82,23 +82,8 @@ def read_bulk_folder(spark: SparkSession, raw_dir: str) -> RawTables:
 
 def stage_raw(raw: RawTables, work_dir: str) -> RawTables:
     """Write the resolved raw frames once and read them back (cuts lineage to the text scans)."""
-    spark = raw.patents.sparkSession
-
-    def stage(df: DataFrame | None, name: str) -> DataFrame | None:
-        if df is None:
-            return None
-        path = f"{work_dir}/raw/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    return RawTables(
-        patents=stage(raw.patents, "patents"),
-        abstracts=stage(raw.abstracts, "abstracts"),
-        inventors=stage(raw.inventors, "inventors"),
-        assignee_links=stage(raw.assignee_links, "assignee_links"),
-        locations=stage(raw.locations, "locations"),
-        assignee_names=stage(raw.assignee_names, "assignee_names"),
-    )
+    frames = {name: getattr(raw, name) for name in RawTables.NAMES}
+    return RawTables(**{name: None if df is None else stage(df, f"{work_dir}/raw/{name}") for name, df in frames.items()})
 
 
 @dataclass
@@ -135,7 +120,8 @@ def load_damaged_patents(spark: SparkSession, patent_file: str, abstract_file: s
     """
     patents = resolve_patents(scan_tsv_tolerant(spark, patent_file))
     abstracts = resolve_abstracts(scan_tsv_tolerant(spark, abstract_file))
-    with new_run(spark, out_dir) as run:
+    with temporary_work_dir(spark, "load") as work, new_run(spark, out_dir) as run:
+        patents, abstracts = stage(patents, f"{work}/patents"), stage(abstracts, f"{work}/abstracts")
         build_patents(patents, abstracts).write.parquet(f"{run}/patents")
         broken_lines(spark, patent_file).unionByName(broken_lines(spark, abstract_file)).write.parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/patents")

@@ -1,6 +1,8 @@
 """The older file layout and the row-wise cleaning steps, with expected rows written by hand."""
 
 import datetime as dt
+import os
+import random
 from collections import Counter
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from grantlake.operators import builders as B
 from grantlake.operators import cleaning as P
 from grantlake.plans import legacy
+from grantlake.plans.ingest import load_damaged_patents
 from tests import micro
 
 NONE = "No abstract available"
@@ -94,3 +97,30 @@ def test_row_wise_steps(spark):
     assert bag(P.filter_known(df, "id")) == Counter([("a", None), ("a", None), ("unknown", "x")])
     assert bag(P.filter_known(df, "id", sentinel=None))[("UNKNOWN", " ")] == 1
     assert bag(P.distinct_rows(df, ["v"])) == Counter([(None,), (" ",), ("x",)])
+
+
+def test_text_files_are_joined_by_their_true_size(spark, scratch):
+    """Abstracts of 8 MB (random text made up for this test) are never sent whole to the driver."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.maxBroadcastTableSize": "6m"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rng = random.Random(5)
+    files = {
+        "g_patent.tsv": ["patent_id\tpatent_title\tpatent_date"] + [f"p{i}\tt{i}\t2020-01-07" for i in range(2000)],
+        "g_patent_abstract.tsv": ["patent_id\tpatent_abstract"] + [f"p{i}\t{rng.randbytes(2000).hex()}" for i in range(2000)],
+        "g_persistent_inventor.tsv": ["inventor_id\tname_first\tname_last", "i1\tAnn\tLee"],
+        "g_persistent_assignee.tsv": ["assignee_id\torganization", "c1\tAcme"],
+        "g_application.tsv": ["patent_id\tinventor_id\tassignee_id", "p1\ti1|i2\tc1"],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        counts = legacy.legacy_ingest(spark, scratch, os.path.join(scratch, "out"))
+        assert bag(counts) == Counter([("patents", 2000), ("inventors", 1), ("companies", 1), ("patent_relationships", 2)])
+        loaded = load_damaged_patents(spark, *(os.path.join(scratch, n) for n in ("g_patent.tsv", "g_patent_abstract.tsv")), os.path.join(scratch, "loaded"))
+        assert loaded.where("length(abstract) = 4000").count() == 2000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
