@@ -1,7 +1,8 @@
 """The network of inventors who invented together: who stands out, and who has several ids.
 
 Pairs of inventors are made inside each patent, so they grow with the square of a team,
-not with an inventor's number of patents.
+not with an inventor's number of patents. Ids are replaced by numbers in their order, since
+every pass moves all pairs again; results name the ids.
 """
 
 from __future__ import annotations
@@ -19,10 +20,20 @@ from grantlake.sources.storage import work_root
 DAMPING = 0.85
 
 
-def coinventors(t: CleanTables) -> DataFrame:
-    """``(inventor_id, other)`` once for every two inventors of a common patent, in both directions."""
-    teams = t.patent_inventor.where(F.col("rel_id") != UNKNOWN_ID).select("patent_id", F.col("rel_id").alias("inventor_id")).distinct()
-    return teams.join(teams.withColumnRenamed("inventor_id", "other"), "patent_id").where("other != inventor_id").select("inventor_id", "other").distinct()
+def _numbered_teams(t: CleanTables) -> tuple[DataFrame, DataFrame]:
+    """``(patent_id, inventor)`` with a number for every known inventor, and ``(inventor, inventor_id)``.
+
+    A greater number stands for a greater id.
+    """
+    work_root(t.patent_inventor.sparkSession)
+    teams = t.patent_inventor.where(F.col("rel_id") != UNKNOWN_ID).select("patent_id", F.col("rel_id").alias("inventor_id"))
+    ids = teams.select("inventor_id").distinct().orderBy("inventor_id").select(F.monotonically_increasing_id().alias("inventor"), "inventor_id").checkpoint()
+    return teams.join(ids, "inventor_id").select("patent_id", "inventor").distinct(), ids
+
+
+def coinventors(teams: DataFrame) -> DataFrame:
+    """``(inventor, other)`` once for every two inventors of a common patent, in both directions."""
+    return teams.join(teams.withColumnRenamed("inventor", "other"), "patent_id").where("other != inventor").select("inventor", "other").distinct()
 
 
 def inventor_network_rank(t: CleanTables, tolerance: float = 1e-5) -> DataFrame:
@@ -34,26 +45,26 @@ def inventor_network_rank(t: CleanTables, tolerance: float = 1e-5) -> DataFrame:
     direction, so Chebyshev steps apply, which need about a third of the plain repetitions.
     Inventors without a coinventor are left out.
     """
-    work_root(t.patent_inventor.sparkSession)
-    links = coinventors(t).checkpoint()
-    people = links.groupBy("inventor_id").agg(F.count(F.lit(1)).alias("coinventor_count")).checkpoint()
+    teams, ids = _numbered_teams(t)
+    links = coinventors(teams).checkpoint()
+    people = links.groupBy("inventor").agg(F.count(F.lit(1)).alias("coinventor_count")).checkpoint()
     n = people.count()
     base = (1 - DAMPING) / n if n else 0.0
-    state = people.select("inventor_id", "coinventor_count", F.lit(1 / n if n else 0.0).alias("score"), F.lit(0.0).alias("earlier"))
+    state = people.select("inventor", "coinventor_count", F.lit(1 / n if n else 0.0).alias("score"), F.lit(0.0).alias("earlier"))
     weight = 1.0
     step = 0
     while n:
-        passed = state.select(F.col("inventor_id").alias("other"), (F.col("score") / F.col("coinventor_count")).alias("part"))
-        received = links.join(passed, "other").groupBy("inventor_id").agg(F.sum("part").alias("received"))
+        passed = state.select(F.col("inventor").alias("other"), (F.col("score") / F.col("coinventor_count")).alias("part"))
+        received = links.join(passed, "other").groupBy("inventor").agg(F.sum("part").alias("received"))
         # "solved" is what the equation gives for the present scores.
-        state = state.join(received, "inventor_id").withColumn("solved", F.lit(base) + F.lit(DAMPING) * F.col("received")).drop("received").checkpoint()
+        state = state.join(received, "inventor").withColumn("solved", F.lit(base) + F.lit(DAMPING) * F.col("received")).drop("received").checkpoint()
         if state.agg(F.max(F.abs(F.col("solved") - F.col("score")))).first()[0] <= tolerance * base:
             break
         step += 1
         weight = 1.0 if step == 1 else 1 / (1 - DAMPING**2 * weight / (2 if step == 2 else 4))
         following = F.col("earlier") + F.lit(weight) * (F.col("solved") - F.col("earlier"))
-        state = state.select("inventor_id", "coinventor_count", following.alias("score"), F.col("score").alias("earlier"))
-    return state.select("inventor_id", "coinventor_count", "score")
+        state = state.select("inventor", "coinventor_count", following.alias("score"), F.col("score").alias("earlier"))
+    return state.join(ids, "inventor").select("inventor_id", "coinventor_count", "score")
 
 
 def merge_split_inventors(t: CleanTables) -> DataFrame:
@@ -63,10 +74,12 @@ def merge_split_inventors(t: CleanTables) -> DataFrame:
     the one is also a coinventor of the other or the same person as one. Persons found in one
     pass can reveal more in the next, so passes repeat until the number of persons stays.
     """
-    work_root(t.patent_inventor.sparkSession)
-    people = t.inventors.where("inventor_id IS NOT NULL").select("inventor_id", F.translate("name", UPPER, LOWER).alias("name"))
-    namesakes = people.where(F.col("name") != UNKNOWN.lower()).groupBy("name").agg(F.count(F.lit(1)).alias("ids")).where("ids > 1").select("name")
-    seen = people.join(namesakes, "name", "left_semi").join(coinventors(t), "inventor_id").checkpoint()
+    teams, numbers = _numbered_teams(t)
+    ids = t.inventors.where("inventor_id IS NOT NULL").select("inventor_id", F.translate("name", UPPER, LOWER).alias("name"))
+    # Ids without a patent have no coinventor and stay as they are.
+    people = ids.where(F.col("name") != UNKNOWN.lower()).join(numbers, "inventor_id").select("inventor", "name")
+    namesakes = people.groupBy("name").agg(F.count(F.lit(1)).alias("ids"), F.min("inventor").alias("namesake")).where("ids > 1")
+    seen = people.join(namesakes, "name").select("inventor", "namesake").join(coinventors(teams), "inventor").checkpoint()
     persons, merged = None, 0
     while True:
         known = F.col("other")
@@ -74,15 +87,18 @@ def merge_split_inventors(t: CleanTables) -> DataFrame:
         if persons is not None:
             rows = seen.join(persons.select(F.col("id").alias("other"), "component"), "other", "left")
             known = F.coalesce("component", "other")
-        rows = rows.select("inventor_id", "name", known.alias("met")).distinct()
-        first = rows.groupBy("name", "met").agg(F.min("inventor_id").alias("first"))
-        links = rows.join(first, ["name", "met"]).where("inventor_id != first").select("inventor_id", "first").distinct()
+        rows = rows.select("inventor", "namesake", known.alias("met")).distinct()
+        first = rows.groupBy("namesake", "met").agg(F.min("inventor").alias("first"))
+        links = rows.join(first, ["namesake", "met"]).where("inventor != first").select("inventor", "first").distinct()
         found = connected_components(links).where("id != component").checkpoint()
         now = found.count()
         if now == merged:
             break
         persons, merged = found, now
-    ids = people.select("inventor_id")
+    ids = ids.select("inventor_id")
     if persons is None:
         return ids.withColumn("person_id", F.col("inventor_id"))
-    return ids.join(persons.withColumnRenamed("id", "inventor_id"), "inventor_id", "left").select("inventor_id", F.coalesce("component", "inventor_id").alias("person_id"))
+    named = persons.join(numbers.select(F.col("inventor").alias("id"), "inventor_id"), "id").join(
+        numbers.select(F.col("inventor").alias("component"), F.col("inventor_id").alias("person_id")), "component"
+    )
+    return ids.join(named.select("inventor_id", "person_id"), "inventor_id", "left").select("inventor_id", F.coalesce("person_id", "inventor_id").alias("person_id"))
