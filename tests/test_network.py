@@ -71,3 +71,9 @@ def test_split_ids_equal_the_plain_version(spark, seed):
     links = [(f"p{p}", draw.choice(sorted(names))) for p in range(24) for _ in range(2)]
     got = network.merge_split_inventors(tables(spark, inventors=[(i, n, "") for i, n in names.items()], inventor_links=links))
     assert dict(map(tuple, got.collect())) == persons_of(names, links)
+
+
+def test_passes_move_numbers_in_the_order_of_the_ids(spark):
+    teams, ids = network._numbered_teams(tables(spark, inventor_links=[("p1", "b"), ("p1", "c"), ("p2", "a"), ("p2", "b")]))
+    assert {kind for _, kind in network.coinventors(teams).dtypes} == {"bigint"}
+    assert [r["inventor_id"] for r in sorted(ids.collect(), key=lambda r: r["inventor"])] == ["a", "b", "c"]
