@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.plans.report import REPORT_SCHEMA
+from grantlake.sources.storage import TEXT_CODEC
 
 # CSV dialect of the exports: comma separated, header line, a field quoted only
 # when it holds a comma, quote or line break, inner quotes doubled, NULL as an
@@ -115,7 +116,7 @@ def write_by_year(df: DataFrame, path: str, col: str = "year", mode: str = "erro
     Rows are gathered by ``col`` first, so the number of files follows the size
     of the table and not tasks times values; large values stay split over tasks.
     """
-    df.hint("rebalance", F.col(col)).sortWithinPartitions(col).write.mode(mode).partitionBy(col).parquet(path)
+    df.hint("rebalance", F.col(col)).sortWithinPartitions(col).write.mode(mode).partitionBy(col).parquet(path, compression=TEXT_CODEC)
 
 
 def partition_counts(spark: SparkSession, path: str, col: str = "year") -> DataFrame:

@@ -5,9 +5,11 @@ import glob
 import json
 import os
 
+import pyarrow.parquet as pq
+
 from grantlake.plans import exports as X
 from grantlake.plans import report as R
-from grantlake.sources import sinks
+from grantlake.sources import sinks, storage
 from tests import micro
 
 # Made-up values with every character the CSV dialect must protect.
@@ -101,3 +103,12 @@ def test_report_export_files_hold_the_rankings_in_order(spark, scratch):
     years = read_parts("country_trends.csv")
     assert years[0] == ["year", "patent_count"]
     assert [(int(a), int(b)) for a, b in years[1:]] == [tuple(r) for r in Q.patents_per_year(t).collect()]
+
+
+def test_texts_are_stored_densely(spark, scratch):
+    rows = spark.createDataFrame([("a gear and a shaft", 2001), (None, None)], "text string, year int")
+    assert sorted(storage.stage(rows, f"{scratch}/staged").collect(), key=str) == sorted(rows.collect(), key=str)
+    sinks.write_by_year(rows, f"{scratch}/by_year")
+    files = glob.glob(f"{scratch}/**/*.parquet", recursive=True)
+    assert files
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
