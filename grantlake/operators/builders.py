@@ -3,8 +3,10 @@
 Inputs are the resolved frames of :mod:`grantlake.sources.raw`: canonical
 column names, missing tokens already NULL.
 
-Scale notes.  All joins are equi-joins on ids; Catalyst picks broadcast or
-sort-merge joins from runtime sizes (AQE), so no side is broadcast on faith.
+Scale notes.  All joins are equi-joins on ids.  Sides that grow with the number
+of patents ask for a merge join: the size of a few columns of a well compressed
+file is estimated far too low, and the whole side would go through the driver to
+every executor.  Catalyst picks the other joins.
 Aggregates (``max``, ``distinct``) combine map-side before the shuffle, so a
 hot id (one inventor or company holding a large share of rows) collapses to
 one row per partition before it is shuffled.
@@ -108,7 +110,7 @@ def company_name_candidates(links: DataFrame, names: DataFrame) -> DataFrame:
     organization drop out; nothing is deduplicated.
     """
     n = names.where(F.col("organization").isNotNull()).select("patent_id", "assignee_sequence", "organization")
-    return links.select("patent_id", "assignee_sequence", "company_id").join(n, ["patent_id", "assignee_sequence"]).select(
+    return links.select("patent_id", "assignee_sequence", "company_id").join(n.hint("merge"), ["patent_id", "assignee_sequence"]).select(
         "company_id", "organization"
     )
 
@@ -168,12 +170,12 @@ def company_links(links: DataFrame) -> DataFrame:
 
 def build_patent_inventor(inventors: DataFrame, patents: DataFrame) -> DataFrame:
     """``(patent_id, rel_id)`` per inventor row of a known patent; missing ids become 'UNKNOWN'."""
-    return inventor_links(inventors).join(patents.select("patent_id"), "patent_id", "left_semi")
+    return inventor_links(inventors).join(patents.select("patent_id").hint("merge"), "patent_id", "left_semi")
 
 
 def build_patent_assignee(links: DataFrame, patents: DataFrame) -> DataFrame:
     """``(patent_id, company_id)`` per assignee link of a known patent; missing ids become 'UNKNOWN'."""
-    return company_links(links).join(patents.select("patent_id"), "patent_id", "left_semi")
+    return company_links(links).join(patents.select("patent_id").hint("merge"), "patent_id", "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -211,7 +213,7 @@ def build_relationships_outer(patent_inventor: DataFrame, patent_assignee: DataF
         "patent_id",
         F.coalesce("inventor_id", F.lit(UNKNOWN_ID)).alias("inventor_id"),
         F.coalesce("company_id", F.lit(UNKNOWN_ID)).alias("company_id"),
-    ).join(patents.select("patent_id"), "patent_id", "left_semi")
+    ).join(patents.select("patent_id").hint("merge"), "patent_id", "left_semi")
 
 
 def build_relationships_exploded(applications: DataFrame, patents: DataFrame) -> DataFrame:
@@ -220,4 +222,4 @@ def build_relationships_exploded(applications: DataFrame, patents: DataFrame) ->
         if needed not in applications.columns:
             raise MissingColumnError(f"application file has no '{needed}' column")
     exploded = explode_id_lists(applications, "patent_id", {"inventor_id": "inventor_id", "company_id": "assignee_id"})
-    return exploded.distinct().join(patents.select("patent_id"), "patent_id", "left_semi")
+    return exploded.distinct().join(patents.select("patent_id").hint("merge"), "patent_id", "left_semi")

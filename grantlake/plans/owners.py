@@ -56,7 +56,7 @@ def links_with_recovered_ids(links: DataFrame, patents: DataFrame, recovered: Da
     ``links`` are resolved owner links, ``recovered`` comes from :func:`recover_missing_company_ids`.
     """
     ids = recovered.where("company_id IS NOT NULL").select(*SLOT, F.col("company_id").alias("recovered_id"))
-    known = links.join(patents.select("patent_id"), "patent_id", "left_semi")
+    known = links.join(patents.select("patent_id").hint("merge"), "patent_id", "left_semi")
     return known.join(ids, SLOT, "left").select("patent_id", F.coalesce("company_id", "recovered_id", F.lit(UNKNOWN_ID)).alias("company_id"))
 
 
