@@ -158,10 +158,10 @@ def legacy_report_export(tables: dict[str, DataFrame], out_dir: str, k: int = 10
 def legacy_facts(tables: dict[str, DataFrame], lo: int = DEFAULT_MIN_YEAR, hi: int = DEFAULT_MAX_YEAR) -> DataFrame:
     """Older dashboard facts: patents in range x relationships x inventors x companies, inner joins."""
     p = filter_year_range(tables["patents"], lo, hi)
-    rel = tables["patent_relationships"].join(p.select("patent_id"), "patent_id", "left_semi")
+    rel = tables["patent_relationships"].join(p.select("patent_id").hint("merge"), "patent_id", "left_semi")
     inv = tables["inventors"].select("inventor_id", F.col("name").alias("inventor_name"), "country")
     comp = tables["companies"].select("company_id", F.col("name").alias("company_name"))
-    return p.join(rel, "patent_id").join(inv, "inventor_id").join(comp, "company_id").select(
+    return p.join(rel.hint("merge"), "patent_id").join(inv, "inventor_id").join(comp, "company_id").select(
         "patent_id", "title", "filing_date", "year", "abstract", "inventor_name", "company_name", "country"
     )
 

@@ -124,3 +124,15 @@ def test_text_files_are_joined_by_their_true_size(spark, scratch):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_dashboard_facts_never_send_all_patents(spark, capsys):
+    facts = legacy.legacy_facts({
+        "patents": spark.sql("SELECT * FROM VALUES ('p1', 't', 'a', DATE '2020-01-07', 2020) AS t(patent_id, title, abstract, filing_date, year)"),
+        "patent_relationships": spark.sql("SELECT * FROM VALUES ('p1', 'i1', 'c1') AS t(patent_id, inventor_id, company_id)"),
+        "inventors": spark.sql("SELECT * FROM VALUES ('i1', 'Ann', 'US') AS t(inventor_id, name, country)"),
+        "companies": spark.sql("SELECT * FROM VALUES ('c1', 'Acme') AS t(company_id, name)"),
+    })
+    facts.explain()
+    assert "BroadcastHashJoin [patent_id" not in capsys.readouterr().out
+    assert facts.count() == 1
