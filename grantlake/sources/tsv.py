@@ -178,9 +178,10 @@ def _ranges(spark: SparkSession, paths: list[str], range_bytes: int) -> tuple[Da
     no = F.lit(False)
     out = ranges.where("end IS NULL").select("*", no.alias("before"), no.alias("behind"))
     if last_start:
-        surveyed = split.repartition(tasks).mapInArrow(_survey, "path string, start long, end long, closes_earlier boolean, open_from_outside boolean, open_from_inside boolean")
+        surveyed = split.repartitionByRange(tasks, "path", "start").mapInArrow(_survey, "path string, start long, end long, closes_earlier boolean, open_from_outside boolean, open_from_inside boolean")
         out = out.unionByName(surveyed.groupBy("path").applyInPandas(_resolve, "path string, start long, end long, before boolean, behind boolean"))
-    return out.repartition(tasks), first
+    # Dealt round robin by several tasks, many ranges could meet in one.
+    return out.repartitionByRange(tasks, "path", "start"), first
 
 
 def _scan(spark: SparkSession, paths: list[str], columns: Columns, tolerant: bool, range_bytes: int = RANGE_BYTES) -> DataFrame:

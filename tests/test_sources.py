@@ -173,3 +173,13 @@ def test_rows_behind_a_broken_quote_are_kept(spark, scratch, at, range_bytes):
     rows = {r.patent_id: r.patent_abstract for r in tsv.scan_tsv_tolerant(spark, path, range_bytes=range_bytes).collect()}
     assert [r.line for r in tsv.broken_lines(spark, path, range_bytes).collect()] == ['broken\t"lost']
     assert rows == {**{f"a{i}": f"x{i}" for i in range(10)}, "q": 'say "hi"\nagain'}
+
+
+def test_every_range_has_a_task_of_its_own(spark, tmp_path):
+    """Files of several tasks' listings, whole and split ones, are read one range at a time."""
+    for n in range(40):
+        (tmp_path / f"{n:02d}.tsv").write_text("id\n" + f"{n}\n" * (1 + n % 3))
+    ranges, _ = tsv._ranges(spark, [str(tmp_path)], 6)
+    per_task = ranges.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 40 and {r["count"] for r in per_task} == {1}
+    assert tsv.scan_tsv(spark, str(tmp_path), range_bytes=6).count() == sum(1 + n % 3 for n in range(40))
