@@ -7,7 +7,7 @@ every pass moves all pairs again; results name the ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.operators.graph import connected_components
@@ -23,12 +23,12 @@ DAMPING = 0.85
 def _numbered_teams(t: CleanTables) -> tuple[DataFrame, DataFrame]:
     """``(patent_id, inventor)`` with a number for every known inventor, and ``(inventor, inventor_id)``.
 
-    A greater number stands for a greater id.
+    A greater number stands for a greater id. Teams are dealt by patent, so pairs are made without moving them again.
     """
     work_root(t.patent_inventor.sparkSession)
     teams = t.patent_inventor.where(F.col("rel_id") != UNKNOWN_ID).select("patent_id", F.col("rel_id").alias("inventor_id"))
     ids = teams.select("inventor_id").distinct().orderBy("inventor_id").select(F.monotonically_increasing_id().alias("inventor"), "inventor_id").checkpoint()
-    return teams.join(ids, "inventor_id").select("patent_id", "inventor").distinct(), ids
+    return teams.join(ids, "inventor_id").select("patent_id", "inventor").repartition("patent_id").distinct(), ids
 
 
 def coinventors(teams: DataFrame) -> DataFrame:
@@ -82,14 +82,14 @@ def merge_split_inventors(t: CleanTables) -> DataFrame:
     seen = people.join(namesakes, "name").select("inventor", "namesake").join(coinventors(teams), "inventor").checkpoint()
     persons, merged = None, 0
     while True:
-        known = F.col("other")
-        rows = seen
+        rows = seen.withColumnRenamed("other", "met")
         if persons is not None:
-            rows = seen.join(persons.select(F.col("id").alias("other"), "component"), "other", "left")
-            known = F.coalesce("component", "other")
-        rows = rows.select("inventor", "namesake", known.alias("met")).distinct()
-        first = rows.groupBy("namesake", "met").agg(F.min("inventor").alias("first"))
-        links = rows.join(first, ["namesake", "met"]).where("inventor != first").select("inventor", "first").distinct()
+            rows = seen.join(persons.select(F.col("id").alias("other"), "component"), "other", "left").select(
+                "inventor", "namesake", F.coalesce("component", "other").alias("met")
+            )
+        # Repeated rows give the same links, so rows move once, to those who met the same person.
+        first = F.min("inventor").over(Window.partitionBy("namesake", "met"))
+        links = rows.select("inventor", first.alias("first")).where("inventor != first").distinct()
         found = connected_components(links).where("id != component").checkpoint()
         now = found.count()
         if now == merged:

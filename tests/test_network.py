@@ -77,3 +77,15 @@ def test_passes_move_numbers_in_the_order_of_the_ids(spark):
     teams, ids = network._numbered_teams(tables(spark, inventor_links=[("p1", "b"), ("p1", "c"), ("p2", "a"), ("p2", "b")]))
     assert {kind for _, kind in network.coinventors(teams).dtypes} == {"bigint"}
     assert [r["inventor_id"] for r in sorted(ids.collect(), key=lambda r: r["inventor"])] == ["a", "b", "c"]
+
+
+def test_a_pass_moves_its_rows_once(spark, monkeypatch, capsys):
+    given = []
+    components = network.connected_components
+    monkeypatch.setattr(network, "connected_components", lambda links: given.append(links) or components(links))
+    links = [("p1", "a1"), ("p1", "c"), ("p2", "a2"), ("p2", "c")]
+    people = [("a1", "Ann Lee", ""), ("a2", "Ann Lee", ""), ("c", "Cy Poe", "")]
+    network.merge_split_inventors(tables(spark, inventors=people, inventor_links=links))
+    given[0].explain()
+    # Once to those who met the same person; the other move is of the links found.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
